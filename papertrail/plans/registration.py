@@ -73,6 +73,8 @@ def registration_status_report(spark: SparkSession, root: str, out_dir: str | No
     if out_dir is None:
         out_dir = work_dir(spark, "registration-report")
     r = Registration(spark, root)
+    # Papers and the reconciliation feed every dataset below: keep them for the run.
+    papers = r.i.papers.persist()
     reconciled = r.reconciled.persist()
     try:
         status = R.track_status(reconciled)
@@ -86,4 +88,5 @@ def registration_status_report(spark: SparkSession, root: str, out_dir: str | No
         write_dataset(R.status_report(r.i.manifest, r.i.papers, status, orphans), os.path.join(out_dir, "status_report"))
     finally:
         reconciled.unpersist()
+        papers.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "status_report"))

@@ -72,9 +72,15 @@ def last_authors_block(paper: Column) -> Column:
 
 
 def explode_papers(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per paper of well-formed documents, with its 1-based position."""
-    exploded = parsed.where("well_formed").select(
-        *keep, F.posexplode("papers").alias("_pos", "_paper")
+    """One row per paper of well-formed documents, with its 1-based position.
+
+    ``papers`` is null for malformed documents, so they explode to nothing.
+    The outer generator and the filter on its output keep the parse above
+    the generator: a filter on the parsed value itself would be pushed below
+    the shuffle that spreads the documents and repeat the parse there.
+    """
+    exploded = parsed.select(*keep, F.posexplode_outer("papers").alias("_pos", "_paper")).where(
+        F.col("_pos").isNotNull()
     )
     return exploded.select(
         *keep,
