@@ -41,3 +41,17 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def stream_source(root: str, name: str) -> str:
+    """Path to stream a table from.
+
+    A table stored as a folder of files is streamed as that folder. A table
+    stored as a single file cannot be a stream source directly, so it is named
+    by a glob pattern that matches exactly that file (its last character as a
+    one-character class).
+    """
+    path = table_path(root, name)
+    if os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
