@@ -158,3 +158,12 @@ def conference_dashboard(spark: SparkSession, root: str) -> DataFrame:
         out = out.join(part, "conference_id", "left")
         names += [c for c in part.columns if c != "conference_id"]
     return out.select("conference_id", "acronym", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names])
+
+
+def registration_risk_model(spark: SparkSession, root: str, weeks_before: int = 4) -> DataFrame:
+    """Risk, as of some weeks before each conference, that a paper ends without a registered author."""
+    from papertrail.operators import risk as RK
+
+    i = Inputs(spark, root)
+    features = RK.paper_features(i.papers, i.forms, i.t.conferences, weeks_before)
+    return RK.risk_scores(features)

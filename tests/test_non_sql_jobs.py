@@ -123,3 +123,13 @@ def test_audit_sample_counts_and_values(spark, data_dir):
     assert counts == {t: min(5, n) for t, n in sizes.items()}
     again = RP.audit_sample_by_track(spark, root).collect()
     assert sorted(again) == sorted(sample)
+
+
+def test_risk_model_beats_majority_on_held_out_conferences(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    rows = [r for r in RP.registration_risk_model(spark, root).collect() if r.held_out]
+    assert rows
+    accuracy = sum(r.at_risk == r.ended_unregistered for r in rows) / len(rows)
+    positives = sum(r.ended_unregistered for r in rows) / len(rows)
+    assert accuracy > max(positives, 1 - positives)
+    assert all(0.0 <= r.risk <= 1.0 for r in rows)
