@@ -102,14 +102,25 @@ def paper_id_from_tracking(tracking, prefix) -> "F.Column":
     return F.when(found, rstrip_ws(F.split_part(tracking, prefix, F.lit(2))))
 
 
-def papers_with_ids(papers: DataFrame, conferences: DataFrame) -> DataFrame:
-    """Main-track papers with the paper number taken from the tracking number."""
+def papers_with_ids(papers: DataFrame, conferences: DataFrame, strict: bool = False) -> DataFrame:
+    """Main-track papers with the paper number taken from the tracking number.
+
+    A tracking number without the prefix, or whose number is not an integer,
+    gives null ids by default; with ``strict`` the job fails on such a paper
+    instead (the error is raised inside the query, on the executors).
+    """
     main = papers.where(F.col("tag") == "main")
     prefixes = conferences.select("conference_id", "tracking_prefix")
     joined = main.join(prefixes, "conference_id", "left")
     paper_id = paper_id_from_tracking(F.col("event_tracking_number"), F.col("tracking_prefix"))
     joined = joined.withColumn("paper_id", paper_id)
     as_int = F.when(F.col("paper_id").rlike(r"^[+-]?[0-9]+$"), F.col("paper_id").try_cast("int"))
+    if strict:
+        message = F.concat(
+            F.lit("no paper number in tracking number '"), F.coalesce("event_tracking_number", F.lit("")),
+            F.lit("' of conference "), F.col("conference_id").cast("string"),
+        )
+        as_int = F.when(as_int.isNull(), F.raise_error(message).cast("int")).otherwise(as_int)
     a = F.col("authors")
     return joined.select(
         "conference_id",

@@ -152,3 +152,27 @@ def status_report(manifest_tracks: DataFrame, papers: DataFrame, status: DataFra
         F.count_if(F.col("r_status") == "not-registered").alias("unregistered_titles"),
     )
     return track_rows.unionByName(other_rows)
+
+
+def single_track(status: DataFrame, conference_id: int, tag: str) -> DataFrame:
+    """One track's status rows, as a reviewer opens them (ordered by title).
+
+    Reports keep ``tag`` as a grouping column, so a single track is a filter
+    that Spark pushes down to the partitioned track status dataset.
+    """
+    return status.where((F.col("conference_id") == conference_id) & (F.col("tag") == tag)).orderBy(
+        "title", "r_status"
+    )
+
+
+def pivot_wide(df: DataFrame, index: list[str], column: str, value: str, labels: list[str] | None = None) -> DataFrame:
+    """Turn a long count table into a cross-tab with one column per label (missing -> 0).
+
+    Pass ``labels`` to fix the columns (no extra job to discover them, and the
+    same columns whatever the data); without it the distinct labels are found
+    first. Null labels are left out, as a cross-tab has no column for them.
+    """
+    rows = df.where(F.col(column).isNotNull())
+    pivoted = rows.groupBy(*index).pivot(column, labels).agg(F.sum(value))
+    value_cols = [c for c in pivoted.columns if c not in index]
+    return pivoted.na.fill(0, subset=value_cols).orderBy(*index)

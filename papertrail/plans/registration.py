@@ -79,13 +79,17 @@ def registration_status_report(spark: SparkSession, root: str, out_dir: str | No
     try:
         status = R.track_status(reconciled)
         orphans = R.orphan_registrations(reconciled)
-        write_dataset(r.i.full_list, os.path.join(out_dir, "full_list"))
-        write_dataset(P.type_summary(r.i.papers), os.path.join(out_dir, "type_summary"))
-        write_dataset(R.registration_summary(status, orphans), os.path.join(out_dir, "registration_summary"))
-        write_dataset(R.unregistered_papers(reconciled), os.path.join(out_dir, "unregistered_papers"))
-        write_dataset(orphans, os.path.join(out_dir, "orphan_registrations"))
-        write_dataset(status, os.path.join(out_dir, "track_status"), partition_by=["conference_id", "tag"])
-        write_dataset(R.status_report(r.i.manifest, r.i.papers, status, orphans), os.path.join(out_dir, "status_report"))
+        write_dataset(r.i.full_list, os.path.join(out_dir, "full_list"), order_by=["conference_id", "tag", "paper_pos"])
+        write_dataset(P.type_summary(papers), os.path.join(out_dir, "type_summary"),
+                      order_by=["conference_id", "tag", "paper_type"])
+        write_dataset(R.registration_summary(status, orphans), os.path.join(out_dir, "registration_summary"),
+                      order_by=["conference_id", "r_status", "tag"])
+        write_dataset(R.unregistered_papers(reconciled), os.path.join(out_dir, "unregistered_papers"),
+                      order_by=["conference_id", "title"])
+        write_dataset(orphans, os.path.join(out_dir, "orphan_registrations"), order_by=["conference_id", "title"])
+        write_dataset(status, os.path.join(out_dir, "track_status"), partition_by=["conference_id", "tag"],
+                      order_by=R.GROUP_COLUMNS[2:8] + ["r_status"])
+        write_dataset(R.status_report(r.i.manifest, papers, status, orphans), os.path.join(out_dir, "status_report"))
     finally:
         reconciled.unpersist()
         papers.unpersist()

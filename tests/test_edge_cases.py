@@ -196,3 +196,49 @@ def test_verdict_and_invalid_values(spark):
     assert bad == [("t2", "false"), ("t3", "maybe"), ("t4", "FALSE ")]
     wl = C.reviewer_workload(sheet).collect()[0]
     assert (wl.sheet_rows, wl.failing, wl.unreviewed) == (5, 1, 1)
+
+
+def test_strict_ids_fail_and_default_ids_are_null(spark):
+    import pytest
+
+    papers = P.select_tracks(M.scan_manifest(manifest_table(spark)), toc_table(spark))
+    conferences = spark.createDataFrame([(7, "demo-p")], "conference_id long, tracking_prefix string")
+    ids = {r.paper_pos: (r.paper_id, r.paper_id_int) for r in P.papers_with_ids(papers, conferences).collect()}
+    assert ids[1] == ("10", 10) and ids[2] == ("2", 2) and ids[4] == ("7a", None) and ids[5] == (None, None)
+    assert ids[6] == (None, None)
+    with pytest.raises(Exception, match="no paper number"):
+        P.papers_with_ids(papers, conferences, strict=True).collect()
+
+
+def test_cross_tab_and_single_track(spark):
+    long = spark.createDataFrame(
+        [(7, "main", "Full Paper", 2), (7, "main", "Short Paper", 1), (7, "poster", "Poster Paper", 1)],
+        "conference_id long, tag string, paper_type string, papers long",
+    )
+    wide = R.pivot_wide(long, ["conference_id", "tag"], "paper_type", "papers", ["Full Paper", "Poster Paper", "Short Paper"])
+    assert [tuple(r) for r in wide.collect()] == [(7, "main", 2, 0, 1), (7, "poster", 0, 1, 0)]
+    papers = P.select_tracks(M.scan_manifest(manifest_table(spark)), toc_table(spark))
+    forms = scan_registration_forms(spark.createDataFrame(
+        [(7, "1/6/26 9:05", "u1", "10", "Wind Models", "Full", "Ed Roy", dt.datetime(2026, 6, 1))],
+        "conference_id long, submitted_at string, username string, form_paper_id string, title string, "
+        "form_type string, registrant string, received_at timestamp"))
+    status = R.track_status(R.reconcile(P.full_list(papers), forms))
+    titles = [r.title for r in R.single_track(status, 7, "main").collect()]
+    assert titles == sorted(titles) and "Poster: Heat Pumps" not in titles
+
+
+def test_report_datasets_are_written_in_order(spark, data_dir):
+    from papertrail.plans.registration import registration_status_report
+
+    out = tempfile.mkdtemp(prefix="reports-")
+    registration_status_report(spark, os.path.join(data_dir, "sf0.001"), out)
+    files = sorted(glob.glob(os.path.join(out, "unregistered_papers", "part-*.parquet")))
+    import pyarrow.parquet as pq
+
+    keys = []
+    for f in files:
+        t = pq.read_table(f, columns=["conference_id", "title"])
+        keys += list(zip(t.column("conference_id").to_pylist(), t.column("title").to_pylist()))
+    assert keys == sorted(keys)
+    parts = glob.glob(os.path.join(out, "track_status", "conference_id=*", "tag=*"))
+    assert parts
