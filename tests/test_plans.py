@@ -87,3 +87,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_hot_title_split_gives_the_same_reconciliation(spark, data_dir):
+    from compare import diff, rows_of_spark
+    from papertrail.operators import registration as R
+
+    root = os.path.join(data_dir, "odd")
+    i = Inputs(spark, root)
+    plain = R.public(R.reconcile(i.full_list, i.forms, hot_threshold=10**9))
+    # Titles with more than one response count as hot here, so both paths are exercised.
+    split = R.public(R.reconcile(i.full_list, i.forms, hot_threshold=1, salt_buckets=4))
+    a, b = rows_of_spark(plain), rows_of_spark(split)
+    assert not diff(a, b), diff(a, b)
+    plan = _plan(R.reconcile(i.full_list, i.forms, hot_threshold=1, salt_buckets=4))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
