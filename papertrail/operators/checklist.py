@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from papertrail.operators.joins import title_join
 from papertrail.schemas import CHECK_COLUMNS
 
 OVERALL_CHECK = "overall_check"
@@ -28,11 +29,17 @@ def _title_match(left_conf, left_title, right_conf, right_title):
     return (F.col(left_conf) == F.col(right_conf)) & F.col(left_title).eqNullSafe(F.col(right_title))
 
 
-def checklist(rights: DataFrame, papers_with_ids: DataFrame, how: str = "inner") -> DataFrame:
+# The rights side may hold many rows per title, so it is the salted side of
+# the join; a join that keeps every rights form keeps the right side there.
+_SWAPPED = {"inner": "inner", "left": "right", "right": "left", "full": "full"}
+
+
+def checklist(rights: DataFrame, papers_with_ids: DataFrame, how: str = "inner", **skew) -> DataFrame:
     """Rights forms joined to main-track papers on conference and exact title.
 
     ``how`` is ``inner``, ``left`` (every rights form), ``right`` (every paper)
     or ``full``. Check columns start as empty text for reviewers to fill in.
+    Rights titles holding very many rows are salted (see ``title_join``).
     """
     r = rights.select(
         F.col("conference_id").alias("_r_conf"), F.col("title").alias("_r_title"), "contact_no", "doi",
@@ -42,7 +49,7 @@ def checklist(rights: DataFrame, papers_with_ids: DataFrame, how: str = "inner")
         F.col("conference_id").alias("_p_conf"), F.col("paper_title").alias("_p_title"), *PAPER_FIELDS,
         F.lit(True).alias("_has_p"),
     )
-    joined = r.join(p, _title_match("_r_conf", "_r_title", "_p_conf", "_p_title"), how)
+    joined = title_join(p, r, ("_p_conf", "_p_title"), ("_r_conf", "_r_title"), _SWAPPED[how], **skew)
     title = F.when(F.col("_has_r"), F.col("_r_title")).otherwise(F.col("_p_title"))
     return joined.select(
         F.coalesce("_r_conf", "_p_conf").alias("conference_id"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from papertrail.operators.joins import title_join
+
 NA = "N/A"
 OTHER_TAG = "other"
 
@@ -29,27 +31,14 @@ GROUP_COLUMNS = [
 ]
 
 
-def reconcile(
-    full_list: DataFrame,
-    forms: DataFrame,
-    hot_threshold: int = 50_000,
-    salt_buckets: int = 64,
-    broadcast_limit: int = 100_000,
-) -> DataFrame:
+def reconcile(full_list: DataFrame, forms: DataFrame, **skew) -> DataFrame:
     """Full outer join of papers and responses on conference and exact title.
 
     Every null string becomes ``N/A`` afterwards; ``r_status`` says whether the
     row names a registrant and ``p_status`` whether a selected paper is present.
     ``_from_form`` marks rows that came from a response (kept for counting).
-
-    Skew: adaptive execution cannot split a full outer join, and a response
-    title such as ``TBD`` (or a null title) can hold a large share of one
-    conference's responses. Titles with more than ``hot_threshold`` responses
-    are found first (a cheap aggregate over the responses only). If there are
-    any, their responses are salted over ``salt_buckets`` and joined to the few
-    paper rows of those titles, copied once per bucket; every other title goes
-    through the ordinary full outer join. The hot-title set is broadcast only
-    when its counted size is at most ``broadcast_limit`` rows.
+    Response titles holding very many rows are salted (see ``title_join``);
+    ``skew`` passes its thresholds.
     """
     p = full_list.select(
         F.col("conference_id").alias("_p_conf"),
@@ -63,35 +52,7 @@ def reconcile(
         *FORM_SIDE,
         F.lit(True).alias("_from_form"),
     )
-    cond = (F.col("_p_conf") == F.col("_f_conf")) & F.col("_p_title").eqNullSafe(F.col("_f_title"))
-    hot = (
-        forms.groupBy(F.col("conference_id").alias("_h_conf"), F.col("title").alias("_h_title"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_threshold)
-        .select("_h_conf", "_h_title")
-    )
-    n_hot = hot.count()
-    if n_hot == 0:
-        return _finish(p.join(f, cond, "full"))
-    hot = F.broadcast(hot) if n_hot <= broadcast_limit else hot
-
-    def on_hot(conf, title):
-        return (F.col(conf) == F.col("_h_conf")) & F.col(title).eqNullSafe(F.col("_h_title"))
-
-    cold = p.join(hot, on_hot("_p_conf", "_p_title"), "left_anti").join(
-        f.join(hot, on_hot("_f_conf", "_f_title"), "left_anti"), cond, "full"
-    )
-    # Every paper row of a hot title has responses, so the hot part is a left
-    # join from the salted responses and leaves no paper unmatched.
-    f_hot = f.join(hot, on_hot("_f_conf", "_f_title"), "left_semi").withColumn(
-        "_salt", F.pmod(F.xxhash64(*f.columns), F.lit(salt_buckets)).cast("int")
-    )
-    p_hot = p.join(hot, on_hot("_p_conf", "_p_title"), "left_semi").withColumn(
-        "_p_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    )
-    hot_part = f_hot.join(p_hot, cond & (F.col("_salt") == F.col("_p_salt")), "left")
-    columns = [*p.columns, *f.columns]
-    return _finish(cold.select(*columns).unionByName(hot_part.select(*columns)))
+    return _finish(title_join(p, f, ("_p_conf", "_p_title"), ("_f_conf", "_f_title"), "full", **skew))
 
 
 def _finish(joined: DataFrame) -> DataFrame:

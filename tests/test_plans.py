@@ -102,3 +102,15 @@ def test_hot_title_split_gives_the_same_reconciliation(spark, data_dir):
     assert not diff(a, b), diff(a, b)
     plan = _plan(R.reconcile(i.full_list, i.forms, hot_threshold=1, salt_buckets=4))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_hot_title_split_gives_the_same_checklists(spark, data_dir):
+    from compare import diff, rows_of_spark
+    from papertrail.operators import checklist as C
+
+    i = Inputs(spark, os.path.join(data_dir, "odd"))
+    for how in ("inner", "left", "right", "full"):
+        plain = C.checklist(i.rights, i.papers_with_ids, how, hot_threshold=10**9)
+        split = C.checklist(i.rights, i.papers_with_ids, how, hot_threshold=0, salt_buckets=3)
+        a, b = rows_of_spark(plain), rows_of_spark(split)
+        assert not diff(a, b), (how, diff(a, b))
