@@ -139,8 +139,12 @@ def reviewer_workload(sheet: DataFrame) -> DataFrame:
 
 
 def papers_missing_rights(papers: DataFrame, rights: DataFrame) -> DataFrame:
-    """Selected papers (any track) with no current rights form of the same title."""
-    r = rights.select(F.col("conference_id").alias("_r_conf"), F.col("title").alias("_r_title"))
+    """Selected papers (any track) with no current rights form of the same title.
+
+    The rights side is reduced to distinct (conference, title) first; the
+    partial aggregate collapses a title's many rows before the shuffle.
+    """
+    r = rights.select(F.col("conference_id").alias("_r_conf"), F.col("title").alias("_r_title")).distinct()
     return papers.join(r, _title_match("conference_id", "paper_title", "_r_conf", "_r_title"), "left_anti").select(
         "conference_id", "tag", "paper_pos", "paper_title", "paper_type"
     )
@@ -148,7 +152,7 @@ def papers_missing_rights(papers: DataFrame, rights: DataFrame) -> DataFrame:
 
 def rights_without_paper(rights: DataFrame, papers: DataFrame) -> DataFrame:
     """Current rights forms whose title no selected paper of the conference has."""
-    p = papers.select(F.col("conference_id").alias("_p_conf"), F.col("paper_title").alias("_p_title"))
+    p = papers.select(F.col("conference_id").alias("_p_conf"), F.col("paper_title").alias("_p_title")).distinct()
     return rights.join(p, _title_match("conference_id", "title", "_p_conf", "_p_title"), "left_anti").select(
         "contact_no", "conference_id", "raw_title", "title", "doi"
     )
