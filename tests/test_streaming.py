@@ -70,3 +70,33 @@ def test_registration_status_split_and_restart(spark, data_dir):
 
 def test_current_toc_papers_split_and_restart(spark, data_dir):
     _check(spark, data_dir, "current_toc_papers", "toc_files", "exported_at")
+
+
+def test_toc_ingest_split_restart_and_quarantine(spark, data_dir):
+    from papertrail.plans import ingest as IN
+    from papertrail.streaming.toc_ingest import quarantine_table
+
+    df, src_root = _run_in_two_steps(spark, data_dir, IN.toc_ingest, "toc_files", "exported_at")
+    got = rows_of_spark(df)
+    want = rows_of_duckdb(duckdb_over(src_root), oracle_queries()["toc_ingest"], df.columns)
+    assert not diff(got, want), diff(got, want)
+
+
+def test_toc_ingest_skips_known_exports_and_records_errors(spark, data_dir):
+    from papertrail.plans import ingest as IN
+    from papertrail.streaming.toc_ingest import quarantine_table
+
+    src_root = os.path.join(data_dir, "odd")
+    table = pq.read_table(os.path.join(src_root, "toc_files.parquet"))
+    root = tempfile.mkdtemp(prefix="ingest-root-")
+    folder = os.path.join(root, "toc_files.parquet")
+    os.makedirs(folder)
+    pq.write_table(table, os.path.join(folder, "a.parquet"))
+    base = tempfile.mkdtemp(prefix="ingest-work-")
+    first = IN.toc_ingest(spark, root, base).count()
+    # The same exports delivered again in a new file are not ingested twice.
+    pq.write_table(table, os.path.join(folder, "b.parquet"))
+    assert IN.toc_ingest(spark, root, base).count() == first
+    bad = quarantine_table(spark, base).collect()
+    assert bad and all(r.error.startswith("not well-formed") for r in bad)
+    assert len({r.export_id for r in bad}) == len(bad)
