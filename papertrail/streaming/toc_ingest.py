@@ -41,7 +41,7 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def xml_parse_error(xml: pd.Series) -> pd.Series:
     """The XML parser's message for a malformed document (applied to quarantined rows only)."""
     import xml.etree.ElementTree as ET
