@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +37,20 @@ def checklist_right(spark: SparkSession, root: str) -> DataFrame:
     return C.checklist(i.rights, i.papers_with_ids, "right")
 
 
-def checklist_outer(spark: SparkSession, root: str) -> DataFrame:
+def checklist_outer(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Full outer checklist for conferences whose two sides are equally many.
 
-    Conferences failing the guard are logged with both counts (a small table:
-    one row per conference at most).
+    Conferences failing the guard are written with both counts to
+    ``<out_dir>/guard_failures`` (by default under the checkpoint folder), and
+    one warning names how many there are and where they were written.
     """
     i = Inputs(spark, root)
-    for row in C.failed_guard(i.rights, i.papers_with_ids).toLocalIterator():
-        log.warning(
-            "conference %s: %s rights forms but %s main-track papers; no outer checklist",
-            row.conference_id, row.rights_rows, row.paper_rows,
-        )
+    failures = C.failed_guard(i.rights, i.papers_with_ids)
+    path = os.path.join(out_dir or work_dir(spark, "checklist-outer"), "guard_failures")
+    failures.write.mode("overwrite").parquet(path)
+    n = spark.read.parquet(path).count()
+    if n:
+        log.warning("%d conferences fail the outer checklist's row-count guard; see %s", n, path)
     return C.checklist_outer(i.rights, i.papers_with_ids)
 
 
