@@ -40,9 +40,8 @@ def test_fuzzy_match_equals_brute_force(spark, data_dir):
     assert near == {(c, t, g, p) for c, t, g, p, d in want if _key(t) == _key([q.paper_title for q in papers if q.conference_id == c and q.tag == g and q.paper_pos == p][0])}
 
 
-def test_identity_clusters_equal_union_find(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    entries = Inputs(spark, root).authors.collect()
+def _people(entries):
+    """Brute-force people: union-find over signatures linked by e-mail or by name and affiliation."""
     sigs = sorted({(e.email_lc, e.full_name, e.affiliation) for e in entries}, key=repr)
     parent = {s: s for s in sigs}
 
@@ -70,13 +69,37 @@ def test_identity_clusters_equal_union_find(spark, data_dir):
     want = {}
     for root_sig, members in comps.items():
         emails = sorted(m[0] for m in members if m[0] is not None)
-        pid = emails[0] if emails else min(f"{m[1]}|{m[2] or ''}" for m in members)
+        if emails:
+            pid = emails[0]
+        else:
+            name, affiliation = min((m[1], m[2] or "") for m in members)
+            pid = f"{name}|{affiliation}"
         for m in members:
             want[m] = (pid, len(papers[root_sig]))
+    return want, comps, find
+
+
+def test_identity_clusters_equal_union_find(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    want, _, _ = _people(Inputs(spark, root).authors.collect())
     got = {(x.email_lc, x.full_name, x.affiliation): (x.person_id, x.papers) for x in RP.author_identity_clusters(spark, root).collect()}
     assert got == want
 
 
+def test_cross_conference_authors_equal_union_find(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    entries = Inputs(spark, root).authors.collect()
+    want_sig, _, find = _people(entries)
+    confs, papers = defaultdict(set), defaultdict(set)
+    for e in entries:
+        pid = want_sig[(e.email_lc, e.full_name, e.affiliation)][0]
+        confs[pid].add(e.conference_id)
+        papers[pid].add((e.conference_id, e.tag, e.paper_pos))
+    want = {pid: (len(c), len(papers[pid])) for pid, c in confs.items() if len(c) >= 2}
+    got = {x.person_id: (x.conferences, x.papers) for x in RP.cross_conference_authors(spark, root).collect()}
+    assert got == want
+
+
 def test_approx_distinct_within_bound(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     exact = defaultdict(set)
