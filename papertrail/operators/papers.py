@@ -8,7 +8,7 @@ shuffle; only the per-conference counts group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrail.functions.text import full_name, join_aligned, rstrip_ws, strip_ws
@@ -93,7 +93,7 @@ def paper_authors(papers: DataFrame) -> DataFrame:
     )
 
 
-def paper_id_from_tracking(tracking, prefix) -> "F.Column":
+def paper_id_from_tracking(tracking: Column, prefix: Column) -> Column:
     """Text after the first occurrence of the prefix, up to the next one, right-stripped.
 
     Null when the prefix does not occur (or either value is null).
