@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from papertrail.schemas import AUTHORS, TOC_FILES
-from papertrail.sources.toc import ROOT_ELEMENT, explode_papers, parse_documents
+from papertrail.sources.toc import ROOT_ELEMENT, explode_papers, parse_documents, spread_documents
 from papertrail.streaming.changelog import run_to_end
 
 PAPERS_SCHEMA = T.StructType([
@@ -79,7 +79,8 @@ def _ingest_batch(base: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.join(_ingested_ids(spark, base), "export_id", "left_anti")
-        parsed = parse_documents(new.select("export_id", "conference_id", "file_path", "xml")).persist()
+        docs = spread_documents(new.select("export_id", "conference_id", "file_path", "xml"), batch)
+        parsed = parse_documents(docs).persist()
         try:
             papers = explode_papers(parsed, ["export_id", "conference_id"])
             papers.write.mode("overwrite").parquet(os.path.join(base, "papers", f"batch_id={batch_id}"))
