@@ -77,3 +77,21 @@ def risk_scores(features: DataFrame, test_share: float = 0.3, seed: int = 11) ->
         "conference_id", "tag", "paper_pos", "paper_title", risk.alias("risk"),
         (risk > 0.5).alias("at_risk"), "held_out", F.col("label").cast("boolean").alias("ended_unregistered"),
     )
+
+
+def risk_evaluation(scores: DataFrame) -> DataFrame:
+    """Held-out quality of the risk scores, per held-out conference.
+
+    ``accuracy`` compares ``at_risk`` with the outcome; ``precision`` and
+    ``recall`` are for the at-risk class (null when undefined).
+    """
+    held = scores.where("held_out")
+    hit = F.col("at_risk") & F.col("ended_unregistered")
+    return held.groupBy("conference_id").agg(
+        F.count(F.lit(1)).alias("papers"),
+        F.count_if("ended_unregistered").alias("ended_unregistered"),
+        F.count_if("at_risk").alias("predicted_at_risk"),
+        F.avg((F.col("at_risk") == F.col("ended_unregistered")).cast("double")).alias("accuracy"),
+        (F.count_if(hit) / F.nullif(F.count_if("at_risk"), F.lit(0))).alias("precision"),
+        (F.count_if(hit) / F.nullif(F.count_if("ended_unregistered"), F.lit(0))).alias("recall"),
+    )

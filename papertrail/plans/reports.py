@@ -167,3 +167,10 @@ def registration_risk_model(spark: SparkSession, root: str, weeks_before: int =
     i = Inputs(spark, root)
     features = RK.paper_features(i.papers, i.forms, i.t.conferences, weeks_before)
     return RK.risk_scores(features)
+
+
+def registration_risk_evaluation(spark: SparkSession, root: str, weeks_before: int = 4) -> DataFrame:
+    """Accuracy, precision and recall of the risk model on each held-out conference."""
+    from papertrail.operators import risk as RK
+
+    return RK.risk_evaluation(registration_risk_model(spark, root, weeks_before))

@@ -156,3 +156,16 @@ def test_risk_model_beats_majority_on_held_out_conferences(spark, data_dir):
     positives = sum(r.ended_unregistered for r in rows) / len(rows)
     assert accuracy > max(positives, 1 - positives)
     assert all(0.0 <= r.risk <= 1.0 for r in rows)
+
+
+def test_risk_evaluation_counts(spark):
+    from papertrail.operators.risk import risk_evaluation
+
+    rows = [(1, True, True, True), (1, True, False, True), (1, False, True, True), (1, False, False, True),
+            (2, True, True, False)]
+    scores = spark.createDataFrame(rows, "conference_id long, at_risk boolean, ended_unregistered boolean, held_out boolean")
+    got = risk_evaluation(scores).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.papers, r.ended_unregistered, r.predicted_at_risk) == (4, 2, 2)
+    assert (r.accuracy, r.precision, r.recall) == (0.5, 0.5, 0.5)
