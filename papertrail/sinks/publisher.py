@@ -7,45 +7,46 @@ from pyspark.sql import functions as F
 
 PUBLISHER_FIELDS = ["paper_type", "paper_title", "authors_affiliations", "lead_email", "other_emails"]
 
-CSV_OPTIONS = {
-    "header": "false",
-    "quoteAll": "true",
-    "quote": '"',
-    "escape": '"',
-    "lineSep": "\r\n",
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
-    "nullValue": "",
-    # Each run replaces only the tracks it writes.
-    "partitionOverwriteMode": "dynamic",
-}
-
-
-def write_proceedings(rows: DataFrame, path: str) -> None:
-    """One CSV folder per conference track, rows in document order.
+LINE_END = "\r\n"
+
+
+def proceedings_line(fields=PUBLISHER_FIELDS):
+    """The CSV line of a row: every field quoted, inner quotes doubled, null as empty text.
+
+    Built with string functions and written by the text writer, so values are
+    written byte for byte; Spark's CSV writer would turn a newline inside a
+    quoted value into the line separator.
+    """
+
+    def quoted(c):
+        return F.concat(F.lit('"'), F.replace(F.coalesce(F.col(c), F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
+
+    return F.concat_ws(",", *[quoted(c) for c in fields])
+
+
+def write_proceedings(rows: DataFrame, path: str, single_file: bool = False) -> None:
+    """One CSV folder per conference track, rows in document order, CRLF line ends.
 
     Range partitioning on (conference, tag, position) spreads a large track
     over several tasks; file names follow the ranges, so concatenating a
-    track's files in name order gives its papers in document order.
+    track's files in name order gives its papers in document order. With
+    ``single_file`` each track is written by one task as one file, which is
+    what the publisher uploads, at the cost of one task per track. Each run
+    replaces only the tracks it writes.
     """
     order = ["conference_id", "tag", "paper_pos"]
+    spread = rows.repartition("conference_id", "tag") if single_file else rows.repartitionByRange(*order)
     (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("conference_id", "tag", *PUBLISHER_FIELDS)
+        spread.sortWithinPartitions(*order)
+        .select("conference_id", "tag", proceedings_line().alias("value"))
         .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
+        .option("partitionOverwriteMode", "dynamic")
+        .option("lineSep", LINE_END)
         .partitionBy("conference_id", "tag")
-        .csv(path)
+        .text(path)
     )
 
 
 def proceedings_lines(rows: DataFrame) -> DataFrame:
-    """The CSV line of each row as text, for checks against written files."""
-
-    def q(c):
-        return F.concat(F.lit('"'), F.replace(F.coalesce(F.col(c), F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
-
-    return rows.select("conference_id", "tag", "paper_pos", F.concat_ws(",", *[q(c) for c in PUBLISHER_FIELDS]).alias("line"))
+    """The CSV line of each row as text, keyed by track and position."""
+    return rows.select("conference_id", "tag", "paper_pos", proceedings_line().alias("line"))

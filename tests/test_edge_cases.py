@@ -122,12 +122,14 @@ def test_full_list_and_export(spark):
     rows = P.proceedings_rows(papers)
     out = tempfile.mkdtemp(prefix="export-")
     write_proceedings(rows, out)
-    files = sorted(glob.glob(os.path.join(out, "conference_id=7", "tag=main", "part-*.csv")))
+    files = sorted(glob.glob(os.path.join(out, "conference_id=7", "tag=main", "part-*.txt")))
     data = b"".join(open(f, "rb").read() for f in files)
     lines = data.split(b"\r\n")
     assert lines[0] == '"Full Paper","Grid Storage","Ada Q. Lune:Univ A;Bo Ström:Lab B;Cy Tan:Univ A","ada@example.org","bo@example.org;cy@example.org"'.encode()
     assert lines[1] == b'"Short Paper","Solar ""Maps"", Revisited","Di Oke:Univ C","di@example.org",""'
-    assert b"\n" not in data.replace(b"\r\n", b"").replace(b" \n", b"")
+    # A newline inside a value is written as it is, not as a line end.
+    assert b'"  Spaced & Odd\\ Title \n"' in data
+    assert data.count(b"\r\n") == 6
 
 
 def test_registration_fixture(spark):
@@ -242,3 +244,25 @@ def test_report_datasets_are_written_in_order(spark, data_dir):
     assert keys == sorted(keys)
     parts = glob.glob(os.path.join(out, "track_status", "conference_id=*", "tag=*"))
     assert parts
+
+
+def test_single_file_export_and_csv_checklist(spark, data_dir):
+    from papertrail.plans.common import Inputs
+    from papertrail.operators import checklist as CK
+    from papertrail.sinks.datasets import write_checklists
+
+    papers = P.select_tracks(M.scan_manifest(manifest_table(spark)), toc_table(spark))
+    out = tempfile.mkdtemp(prefix="export1-")
+    write_proceedings(P.proceedings_rows(papers), out, single_file=True)
+    files = glob.glob(os.path.join(out, "conference_id=7", "tag=main", "part-*.txt"))
+    assert len(files) == 1
+    assert open(files[0], "rb").read().count(b"\r\n") == 6
+
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    rows = CK.checklist(i.rights, i.papers_with_ids, "inner")
+    out = tempfile.mkdtemp(prefix="checklist-csv-")
+    write_checklists(rows, out, fmt="csv")
+    back = spark.read.options(header="true").csv(out)
+    assert back.count() == rows.count()
+    first = sorted(glob.glob(os.path.join(out, "conference_id=*", "part-*.csv")))[0]
+    assert open(first, encoding="utf-8").readline().startswith('"contact_no","paper_pos","paper_id"')
