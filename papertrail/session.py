@@ -40,7 +40,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     is. Only when it is unset (a laptop or a test run) a private folder is made
     so that jobs that cut lineage or keep streaming checkpoints still work.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server's configuration must name the folder.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to a shared folder for jobs that write or checkpoint")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -82,7 +82,9 @@ def read_form_csv(spark: SparkSession, path: str, conference_id: int) -> DataFra
 def read_manifest_files(spark: SparkSession, path: str, conference_id: int) -> DataFrame:
     """Manifest text files as ``track_manifests`` rows (line order kept by line number)."""
     text = spark.read.text(path, wholetext=True).select(F.col("value"), F.col("_metadata.file_path").alias("_f"))
-    lines = text.select("_f", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    # A final line end closes the last line; it does not start an empty one.
+    body = F.regexp_replace("value", r"\n\z", "")
+    lines = text.select("_f", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return lines.select(
         F.xxhash64("_f", "pos").alias("line_id"),
         F.lit(conference_id).cast("long").alias("conference_id"),

@@ -40,8 +40,14 @@ def spread_documents(docs: DataFrame, source: DataFrame) -> DataFrame:
     group holding many documents) would parse serially, so its rows are spread
     by export_id first.
     """
-    target = docs.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < target:
+    spark = docs.sparkSession
+    try:
+        target = spark.sparkContext.defaultParallelism
+        splits = source.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect): always spread.
+        target, splits = int(spark.conf.get("spark.sql.shuffle.partitions")), 0
+    if splits < target:
         return docs.repartition(target, "export_id")
     return docs
 
