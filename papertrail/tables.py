@@ -44,14 +44,12 @@ class Tables:
 
 
 def stream_source(root: str, name: str) -> str:
-    """Path to stream a table from.
+    """Path to stream a table from, whether it is stored as one file or a folder of files.
 
-    A table stored as a folder of files is streamed as that folder. A table
-    stored as a single file cannot be a stream source directly, so it is named
-    by a glob pattern that matches exactly that file (its last character as a
-    one-character class).
+    A single file cannot be a stream source directly, so the table is named by
+    a glob pattern that matches exactly its path (the last character as a
+    one-character class); a folder matched this way is listed as usual. The
+    same form works on local and cluster file systems.
     """
     path = table_path(root, name)
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    return path[:-1] + "[" + path[-1] + "]"
