@@ -164,8 +164,12 @@ def registration_risk_model(spark: SparkSession, root: str, weeks_before: int =
     """Risk, as of some weeks before each conference, that a paper ends without a registered author."""
     from papertrail.operators import risk as RK
 
+    from papertrail.session import ensure_checkpoint_dir
+
     i = Inputs(spark, root)
-    features = RK.paper_features(i.papers, i.forms, i.t.conferences, weeks_before)
+    ensure_checkpoint_dir(spark)
+    # Written once to the checkpoint folder: the fit and the scoring both read it.
+    features = RK.paper_features(i.papers, i.forms, i.t.conferences, weeks_before).checkpoint()
     return RK.risk_scores(features)
 
 
