@@ -66,6 +66,8 @@ def toc_table(spark):
         (2, 7, "toc/c7/poster-toc-v1.xml", ts, POSTER),
         (3, 7, "toc/c7/main-toc-v2.xml", ts + dt.timedelta(days=1), TRUNCATED),
         (4, 7, "toc/c7/demo-toc-v1.xml", ts, "<other_root><paper><paper_title>x</paper_title></paper></other_root>"),
+        (5, 7, "toc/c7/short-toc-v1.xml", ts, POSTER + "<junk/>"),
+        (6, 7, "toc/c7/demo-toc-v2.xml", ts, '<?xml version="1.0"?>\n<!-- empty -->\n<erights_record/>\n'),
     ]
     return spark.createDataFrame(rows, "export_id long, conference_id long, file_path string, exported_at timestamp, xml string")
 
@@ -101,6 +103,8 @@ def test_file_validation(spark):
     assert v[1].tag == "main" and v[1].version == 1
     assert not v[3].well_formed and v[3].papers is None
     assert not v[4].well_formed
+    assert not v[5].well_formed, "content after the root element"
+    assert v[6].well_formed and v[6].papers == 0
 
 
 def test_manifest_rules(spark):
