@@ -127,3 +127,15 @@ def registration_progress_daily(forms: DataFrame, papers: DataFrame) -> DataFram
     return out.select(
         "conference_id", "submission_day", "new_papers", F.sum("new_papers").over(w).cast("long").alias("cumulative_papers")
     )
+
+
+def form_type_crosswalk(reconciled: DataFrame) -> DataFrame:
+    """How the form's own paper-type words map to TOC paper types, per conference.
+
+    Counts the responses matched to a selected paper by (form_type, paper_type),
+    both as written (``N/A`` where missing), so the chair can see which
+    wordings the form uses for each TOC type and spot responses that chose
+    the wrong type.
+    """
+    matched = reconciled.where(F.col("_from_form") & (F.col("p_status") == "included"))
+    return matched.groupBy("conference_id", "form_type", "paper_type").agg(F.count(F.lit(1)).alias("responses"))

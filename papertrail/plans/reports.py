@@ -178,3 +178,8 @@ def registration_risk_evaluation(spark: SparkSession, root: str, weeks_before: i
     from papertrail.operators import risk as RK
 
     return RK.risk_evaluation(registration_risk_model(spark, root, weeks_before))
+
+
+def form_type_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Responses matched to a paper, counted by the form's type wording and the TOC type."""
+    return FU.form_type_crosswalk(Registration(spark, root).reconciled)
