@@ -100,3 +100,12 @@ def test_toc_ingest_skips_known_exports_and_records_errors(spark, data_dir):
     bad = quarantine_table(spark, base).collect()
     assert bad and all(r.error.startswith("not well-formed") for r in bad)
     assert len({r.export_id for r in bad}) == len(bad)
+
+
+def test_stream_from_a_single_file_table(spark, data_dir):
+    # The landed tables are single parquet files; the stream names them by an exact glob.
+    root = os.path.join(data_dir, "sf0.001")
+    df = ST.stream_daily_responses(spark, root, tempfile.mkdtemp(prefix="stream-file-"))
+    got = rows_of_spark(df)
+    want = rows_of_duckdb(duckdb_over(root), oracle_queries()["stream_daily_responses"], df.columns)
+    assert not diff(got, want), diff(got, want)
