@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,6 +71,24 @@ def trade(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(share=share)
 
 
+def settle(rows: pd.DataFrame) -> pd.DataFrame:
+    """Round the last group of a source, whose last open document goes where it is nearer to.
+
+    The words this adds or lacks are evened out by settled documents, largest
+    first, so that the source misses its target by a small document at most.
+    """
+    rows = trade(rows)
+    size, share = rows["size"].to_numpy(float), rows["share"].to_numpy(float)
+    final = np.round(share)
+    lacking = float(size @ (share - final))
+    for k in range(len(rows)):
+        change = size[k] * (1 - 2 * final[k])
+        if abs(lacking - change) < abs(lacking):
+            lacking -= change
+            final[k] = 1 - final[k]
+    return rows.assign(share=final)
+
+
 def round_shares(spark: SparkSession, units: DataFrame, group_rows: int, seed: int) -> DataFrame:
     """Round ``share`` of every unit to 0 or 1, source by source."""
     groups = -(-units.count() // group_rows)
@@ -79,10 +98,9 @@ def round_shares(spark: SparkSession, units: DataFrame, group_rows: int, seed: i
             "part": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(1, groups))),
             "draw": F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(level)), F.lit(1 << 30)) / F.lit(float(1 << 30)),
         })
-        traded = placed.groupBy("source", "part").applyInPandas(trade, placed.schema).select(*units.columns)
+        step = trade if groups > 1 else settle
+        traded = placed.groupBy("source", "part").applyInPandas(step, placed.schema).select(*units.columns)
         if groups <= 1:
-            # One document a source may stay open: it goes where it is nearer to.
-            traded = traded.withColumn("share", F.round("share"))
             return traded if done is None else done.unionByName(traded)
         traded = written(spark, traded, "mixing-level")
         settled = traded.where(F.col("share").isin(0.0, 1.0))
