@@ -144,5 +144,5 @@ def mix(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     plan = written(spark, plan, "mixing-plan").select(
         F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("copies").alias("__copies"))
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source"))
-    repeated = docs.join(plan, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    repeated = docs.join(plan.hint("merge"), same).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
     return without(repeated, "__id", "__source", "__copies", "__copy").select(*(quoted(c) for c in docs.columns))
