@@ -9,6 +9,7 @@ share of the text; rarer ones are merged into one leaf of their parent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ import numpy as np
 DEPTH = 5
 END = 255  # No byte of a UTF-8 text; it ends a text and fills the context before its start.
 LOG_HALF = np.log(0.5)
+PIECE_ROWS = 1024
 
 
 def byte_grams(text: bytes, depth: int = DEPTH) -> np.ndarray:
@@ -48,22 +50,39 @@ def bit_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums[:, 0::2].copy()[:, :256], sums[:, 1::2].copy()[:, :256]
 
 
-def estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Krichevsky-Trofimov: log probability of all choices made, and probability of a further 1."""
+def in_pieces(function: Callable[..., np.ndarray], *tables: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """Apply a function of rows to a few rows at a time, which bounds the memory of its steps."""
+    out = np.empty((len(tables[0]), 256), dtype)
+    for i in range(0, len(out), PIECE_ROWS):
+        out[i : i + PIECE_ROWS] = function(*(t[i : i + PIECE_ROWS] for t in tables))
+    return out
+
+
+def code_length(counts: np.ndarray) -> np.ndarray:
+    """Krichevsky-Trofimov estimate: log probability of all choices made."""
     zeros, ones = bit_counts(counts)
     zeros[:, 0] = ones[:, 0] = 0
-    both = zeros + ones
-    log_p = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(both + 1) - np.log(np.pi)
-    return log_p, (ones + 0.5) / (both + 1)
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def byte_log_probabilities(one: np.ndarray) -> np.ndarray:
-    """Log10 probability of each byte from the probabilities of a 1 at each choice."""
+def chance(counts: np.ndarray) -> np.ndarray:
+    """Krichevsky-Trofimov estimate: probability of a further 1 at each choice."""
+    zeros, ones = bit_counts(counts)
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
+def byte_log_probabilities(mixed: np.ndarray, left: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log10 probability of each byte at leaves with these counts.
+
+    ``mixed`` is what the contexts above contribute to the chance of a 1, and
+    ``left`` the weight that the leaf's own estimate has.
+    """
+    one = mixed + left * chance(counts)
     out = np.zeros((len(one), 1))
     for level in range(8):
         p = one[:, 1 << level : 2 << level]
         out = np.stack([out + np.log10(1 - p), out + np.log10(p)], axis=2).reshape(len(one), -1)
-    return out.astype(np.float32)
+    return out
 
 
 @dataclass
@@ -102,17 +121,18 @@ def grow(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
         parents.append(np.searchsorted(levels[d - 1][0], keys & ((1 << 8 * (d - 1)) - 1)))
         byte.append((keys >> 8 * (d - 1)).astype(np.int64))
     for d in range(depth):
-        merged = levels[d][1].astype(np.float64)
+        merged = levels[d][1].copy()
         np.subtract.at(merged, parents[d + 1], levels[d + 1][1])
         rest.append(merged)
     # From the leaves up: how well each subtree codes its part of the text.
-    log_w, log_odds = estimate(levels[depth][1])[0], [None] * depth
+    log_w, log_odds = in_pieces(code_length, levels[depth][1]), [None] * depth
     for d in range(depth - 1, -1, -1):
-        split = estimate(rest[d])[0]
+        split = in_pieces(code_length, rest[d])
         np.add.at(split, parents[d + 1], log_w)
-        own = estimate(levels[d][1])[0]
+        own = in_pieces(code_length, levels[d][1])
         log_odds[d] = own - split
         log_w = np.logaddexp(own, split) + LOG_HALF
+    del log_w, own, split
     # From the root down: mix the estimates along each path.
     sizes = [len(keys) for keys, _ in levels]
     starts = np.cumsum([0, *sizes])
@@ -123,15 +143,17 @@ def grow(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
     mixed, left = np.zeros((1, 256)), np.ones((1, 256))
     for d in range(depth):
         share = 1 / (1 + np.exp(-np.clip(log_odds[d], -700, 700)))
-        mixed = mixed + left * share * estimate(levels[d][1])[1]
+        log_odds[d] = None
+        mixed = mixed + left * share * in_pieces(chance, levels[d][1])
         left = left * (1 - share)
         nodes = np.arange(starts[d], starts[d + 1])
         merged = leaves + nodes
         step[nodes] = merged[:, None]
         step[starts[d] + parents[d + 1], byte[d + 1]] = np.arange(starts[d + 1], starts[d + 2])
         leaf[merged] = nodes
-        tables.append(byte_log_probabilities(mixed + left * estimate(rest[d])[1]))
+        tables.append(in_pieces(byte_log_probabilities, mixed, left, rest[d], dtype=np.float32))
+        rest[d] = None
         mixed, left = mixed[parents[d + 1]], left[parents[d + 1]]
     leaf[inner:leaves] = np.arange(inner, leaves)
-    tables.append(byte_log_probabilities(mixed + left * estimate(levels[depth][1])[1]))
+    tables.append(in_pieces(byte_log_probabilities, mixed, left, levels[depth][1], dtype=np.float32))
     return ContextTree(depth, step.ravel(), leaf, np.concatenate(tables).ravel())
