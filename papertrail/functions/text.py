@@ -75,7 +75,23 @@ def join_aligned(values: Column, sep: str = ";") -> Column:
     return F.array_join(values, sep, "")
 
 
+# Lower-case letters whose case-folded form is another single letter, and those that fold to several.
+_FOLDED = {
+    c: c.casefold() for c in map(chr, [*range(0x80, 0x2000), *range(0xFB00, 0xFB18)]) if c == c.lower() != c.casefold()
+}
+_FOLD_ONE = {c: f for c, f in _FOLDED.items() if len(f) == 1}
+_FOLD_MANY = {c: f for c, f in _FOLDED.items() if len(f) > 1}
+
+
+def casefold(c) -> Column:
+    """Unicode case folding: equal for texts that differ in case only."""
+    low = F.translate(F.lower(col_(c)), "".join(_FOLD_ONE), "".join(_FOLD_ONE.values()))
+    many = F.create_map(*(F.lit(x) for pair in _FOLD_MANY.items() for x in pair))
+    letters = F.transform(F.split(low, ""), lambda x: F.coalesce(many[x], x))
+    return F.when(low.rlike("[" + "".join(_FOLD_MANY) + "]"), F.array_join(letters, "")).otherwise(low)
+
+
 def title_key(c) -> Column:
     """Loose title key: case folded, outer white space removed, inner runs collapsed."""
-    folded = F.lower(F.upper(col_(c)))
+    folded = casefold(c)
     return F.regexp_replace(strip_ws(folded), _WS + "+", " ")

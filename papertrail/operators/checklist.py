@@ -34,12 +34,11 @@ def _title_match(left_conf, left_title, right_conf, right_title):
 _SWAPPED = {"inner": "inner", "left": "right", "right": "left", "full": "full"}
 
 
-def checklist(rights: DataFrame, papers_with_ids: DataFrame, how: str = "inner", **skew) -> DataFrame:
+def checklist(rights: DataFrame, papers_with_ids: DataFrame, how: str = "inner") -> DataFrame:
     """Rights forms joined to main-track papers on conference and exact title.
 
     ``how`` is ``inner``, ``left`` (every rights form), ``right`` (every paper)
     or ``full``. Check columns start as empty text for reviewers to fill in.
-    Rights titles holding very many rows are salted (see ``title_join``).
     """
     r = rights.select(
         F.col("conference_id").alias("_r_conf"), F.col("title").alias("_r_title"), "contact_no", "doi",
@@ -49,7 +48,7 @@ def checklist(rights: DataFrame, papers_with_ids: DataFrame, how: str = "inner",
         F.col("conference_id").alias("_p_conf"), F.col("paper_title").alias("_p_title"), *PAPER_FIELDS,
         F.lit(True).alias("_has_p"),
     )
-    joined = title_join(p, r, ("_p_conf", "_p_title"), ("_r_conf", "_r_title"), _SWAPPED[how], **skew)
+    joined = title_join(p, r, ("_p_conf", "_p_title"), ("_r_conf", "_r_title"), _SWAPPED[how])
     title = F.when(F.col("_has_r"), F.col("_r_title")).otherwise(F.col("_p_title"))
     return joined.select(
         F.coalesce("_r_conf", "_p_conf").alias("conference_id"),

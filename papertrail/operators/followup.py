@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from papertrail.functions.text import strip_ws
+from papertrail.functions.text import casefold, strip_ws
 from papertrail.operators.registration import NA
 
 
-
 def _casefold(c):
     """Comparison key of a name: surrounding white space removed, case folded."""
-    return F.lower(F.upper(strip_ws(c)))
+    return casefold(strip_ws(c))
 
 
 def utc_day(ts) -> F.Column:

@@ -1,10 +1,11 @@
 """Title joins that stay balanced when one title holds a large share of a side.
 
-Reports join on (conference_id, title) with null-safe title equality. Adaptive
-execution splits skewed partitions of inner joins and of the preserved side of
-outer joins, but not of a full outer join, nor the non-preserved side. Junk
-titles (``TBD``, null) can gather a large part of one conference's rows on one
-side, so such titles are found first and joined separately, salted.
+Reports join on (conference_id, title) with null-safe title equality. Junk
+titles (``TBD``, null) can gather a large part of one conference's responses or
+rights forms. Adaptive execution splits such a title in an inner join and on
+the preserved side of an outer join, but not in a full outer join. So the side
+that piles up is always the preserved one, and rows of the other side that
+match nothing are added by an anti join against distinct keys.
 """
 
 from __future__ import annotations
@@ -12,63 +13,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_THRESHOLD = 50_000
-SALT_BUCKETS = 64
-BROADCAST_LIMIT = 100_000
-
 
 def title_condition(left_conf: str, left_title: str, right_conf: str, right_title: str) -> Column:
     return (F.col(left_conf) == F.col(right_conf)) & F.col(left_title).eqNullSafe(F.col(right_title))
 
 
 def title_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_keys: tuple[str, str],
-    right_keys: tuple[str, str],
-    how: str,
-    hot_threshold: int = HOT_THRESHOLD,
-    salt_buckets: int = SALT_BUCKETS,
-    broadcast_limit: int = BROADCAST_LIMIT,
+    left: DataFrame, right: DataFrame, left_keys: tuple[str, str], right_keys: tuple[str, str], how: str
 ) -> DataFrame:
-    """``left.join(right, conference and title, how)`` with hot titles of ``right`` salted.
+    """``left.join(right, conference and title, how)`` in one form for every size.
 
     ``right`` is the side that may hold many rows per title (responses, rights
-    forms); ``left`` holds few (papers). Titles with more than
-    ``hot_threshold`` right rows are counted with a cheap aggregate of the
-    right side. With none, this is the plain join. Otherwise the other titles
-    take the plain join, and the hot ones join salted: each right row gets one
-    of ``salt_buckets`` salts and each left row of a hot title is copied once
-    per salt (``explode``, not a cross join), so a hot title spreads over that
-    many tasks. Every left row of a hot title has right rows, so the hot part
-    needs no left-only rows. The hot-title set is broadcast only when its
-    counted size is at most ``broadcast_limit``.
-
-    Returns ``left.columns + right.columns``; ``how`` is inner, left, right or full.
+    forms); ``left`` holds few (papers). ``how`` is inner, left, right or full.
+    Returns ``left.columns + right.columns``.
     """
-    lc, lt = left_keys
-    rc, rt = right_keys
-    cond = title_condition(lc, lt, rc, rt)
-    hot = (
-        right.groupBy(F.col(rc).alias("_h_conf"), F.col(rt).alias("_h_title"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_threshold)
-        .select("_h_conf", "_h_title")
-    )
-    n_hot = hot.count()
+    cond = title_condition(*left_keys, *right_keys)
     columns = [*left.columns, *right.columns]
-    if n_hot == 0:
-        return left.join(right, cond, how).select(*columns)
-    hot = F.broadcast(hot) if n_hot <= broadcast_limit else hot
-    l_on = title_condition(lc, lt, "_h_conf", "_h_title")
-    r_on = title_condition(rc, rt, "_h_conf", "_h_title")
-    cold = left.join(hot, l_on, "left_anti").join(right.join(hot, r_on, "left_anti"), cond, how)
-    r_hot = right.join(hot, r_on, "left_semi").withColumn(
-        "_salt", F.pmod(F.xxhash64(*right.columns), F.lit(salt_buckets)).cast("int")
-    )
-    l_hot = left.join(hot, l_on, "left_semi").withColumn(
-        "_l_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    )
-    keep_right = how in ("right", "full", "right_outer", "full_outer", "outer")
-    hot_part = r_hot.join(l_hot, cond & (F.col("_salt") == F.col("_l_salt")), "left" if keep_right else "inner")
-    return cold.select(*columns).unionByName(hot_part.select(*columns))
+    joined = right.join(left, cond, "left" if how in ("right", "full") else "inner").select(*columns)
+    if how in ("inner", "right"):
+        return joined
+    keys = right.select(*right_keys).distinct()
+    return joined.unionByName(left.join(keys, cond, "left_anti"), allowMissingColumns=True).select(*columns)

@@ -28,7 +28,7 @@ def select_tracks(manifest_tracks: DataFrame, toc_files: DataFrame) -> DataFrame
     """
     chosen = manifest_tracks.select("conference_id", "tag", F.col("path").alias("file_path"))
     files = toc_files.select("export_id", "conference_id", "file_path", "xml")
-    joined = spread_documents(files.join(chosen, ["conference_id", "file_path"], "inner"), toc_files)
+    joined = spread_documents(files.join(chosen, ["conference_id", "file_path"], "inner"))
     parsed = parse_documents(joined)
     return explode_papers(parsed, ["conference_id", "tag", "export_id"])
 

@@ -33,14 +33,12 @@ GROUP_COLUMNS = [
 ]
 
 
-def reconcile(full_list: DataFrame, forms: DataFrame, **skew) -> DataFrame:
+def reconcile(full_list: DataFrame, forms: DataFrame) -> DataFrame:
     """Full outer join of papers and responses on conference and exact title.
 
     Every null string becomes ``N/A`` afterwards; ``r_status`` says whether the
     row names a registrant and ``p_status`` whether a selected paper is present.
     ``_from_form`` marks rows that came from a response (kept for counting).
-    Response titles holding very many rows are salted (see ``title_join``);
-    ``skew`` passes its thresholds.
     """
     p = full_list.select(
         F.col("conference_id").alias("_p_conf"),
@@ -54,7 +52,7 @@ def reconcile(full_list: DataFrame, forms: DataFrame, **skew) -> DataFrame:
         *FORM_SIDE,
         F.lit(True).alias("_from_form"),
     )
-    return _finish(title_join(p, f, ("_p_conf", "_p_title"), ("_f_conf", "_f_title"), "full", **skew))
+    return _finish(title_join(p, f, ("_p_conf", "_p_title"), ("_f_conf", "_f_title"), "full"))
 
 
 def _finish(joined: DataFrame) -> DataFrame:

@@ -113,7 +113,8 @@ def toc_export_diff(exports_titles: DataFrame) -> DataFrame:
     """Titles added or removed by each re-export compared with the previous export.
 
     ``exports_titles`` has one row per well-formed export and distinct title
-    (conference_id, tag, export_id, exported_at, paper_title). Each export is
+    (conference_id, tag, export_id, exported_at, paper_title), and one more per
+    export with ``is_paper`` false, so that exports without papers count. Each export is
     paired with its predecessor by a window over the exports of a track (one
     small row per export), and the two title sets are compared by a full outer
     join on (to_export_id, title) with null-safe title equality.
@@ -124,7 +125,7 @@ def toc_export_diff(exports_titles: DataFrame) -> DataFrame:
         "conference_id", "tag", F.col("export_id").alias("to_export_id"),
         F.lag("export_id").over(w).alias("from_export_id"),
     ).where(F.col("from_export_id").isNotNull())
-    titles = exports_titles.select("export_id", "paper_title")
+    titles = exports_titles.where("is_paper").select("export_id", "paper_title")
     new = pairs.join(titles.withColumnRenamed("export_id", "to_export_id"), "to_export_id").select(
         "conference_id", "tag", "from_export_id", "to_export_id", F.col("paper_title").alias("_new_title"),
         F.lit(True).alias("_in_new"),

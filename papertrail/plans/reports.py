@@ -81,9 +81,8 @@ def toc_export_diff(spark: SparkSession, root: str) -> DataFrame:
     """Titles added or removed by each re-export of a track."""
     i = Inputs(spark, root)
     toc = i.t.toc_files
-    papers = TOC.toc_papers(toc)
     exports = V.export_tracks(toc).select("export_id", "tag", "exported_at")
-    titles = papers.select("export_id", "conference_id", "paper_title").distinct().join(exports, "export_id")
+    titles = TOC.export_titles(toc).distinct().join(exports, "export_id")
     return V.toc_export_diff(titles)
 
 

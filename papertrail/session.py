@@ -37,8 +37,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is. Only when it is unset (a laptop or a test run) a private folder is made
-    so that jobs that cut lineage or keep streaming checkpoints still work.
+    is. Only when it is unset and Spark runs in one process (a laptop or a test
+    run), a private folder is made; a cluster without the setting is an error, so that jobs that cut lineage or keep streaming checkpoints still work.
     """
     try:
         sc = spark.sparkContext
@@ -53,6 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="papertrail-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

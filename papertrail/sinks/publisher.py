@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,27 +26,25 @@ def proceedings_line(fields=PUBLISHER_FIELDS):
     return F.concat_ws(",", *[quoted(c) for c in fields])
 
 
-def write_proceedings(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """One CSV folder per conference track, rows in document order, CRLF line ends.
+def write_proceedings(rows: DataFrame, path: str) -> str:
+    """Write one CSV file per conference track, rows in document order, and return the folder.
 
-    Range partitioning on (conference, tag, position) spreads a large track
-    over several tasks; file names follow the ranges, so concatenating a
-    track's files in name order gives its papers in document order. With
-    ``single_file`` each track is written by one task as one file, which is
-    what the publisher uploads, at the cost of one task per track. Each run
-    replaces only the tracks it writes.
+    A track is small, so one task writes it as one file. Every run writes a
+    complete export to a new folder under ``path``, named by its time: a track
+    that lost its papers leaves no file behind, and a failed run leaves the
+    export before it as it was.
     """
     order = ["conference_id", "tag", "paper_pos"]
-    spread = rows.repartition("conference_id", "tag") if single_file else rows.repartitionByRange(*order)
+    folder = f"{path.rstrip('/')}/export-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
     (
-        spread.sortWithinPartitions(*order)
+        rows.repartition("conference_id", "tag")
+        .sortWithinPartitions(*order)
         .select("conference_id", "tag", proceedings_line().alias("value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", LINE_END)
+        .write.option("lineSep", LINE_END)
         .partitionBy("conference_id", "tag")
-        .text(path)
+        .text(folder)
     )
+    return folder
 
 
 def proceedings_lines(rows: DataFrame) -> DataFrame:

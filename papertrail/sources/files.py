@@ -56,10 +56,29 @@ def read_toc_xml(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
+def read_toc_documents(spark: SparkSession, root: str, pattern: str, conference_id: int) -> DataFrame:
+    """TOC XML files under ``root`` as a ``toc_files`` table.
+
+    ``file_path`` is relative to ``root``, as manifests name it; a later change
+    of the file is a later export.
+    """
+    root = root.rstrip("/")
+    docs = spark.read.text(f"{root}/{pattern}", wholetext=True).select("value", "_metadata")
+    path = F.substring_index(F.col("_metadata.file_path"), root + "/", -1)
+    return docs.select(
+        F.xxhash64(F.lit(conference_id), path).alias("export_id"), F.lit(conference_id).cast("long").alias("conference_id"),
+        path.alias("file_path"), F.col("_metadata.file_modification_time").alias("exported_at"), F.col("value").alias("xml"))
+
+
 def read_rights_csv(spark: SparkSession, path: str, conference_id: int, exported_at: str | None = None) -> DataFrame:
-    """The rights export as a ``rights_records`` table (all cells as strings)."""
-    schema = T.StructType([T.StructField(name, T.StringType()) for _, name in RIGHTS_CSV_HEADER])
-    df = spark.read.options(**CSV_READ).schema(schema).csv(path)
+    """The rights export as a ``rights_records`` table (all cells as strings).
+
+    Columns are found by their header, in any order; one that the file lacks is null.
+    """
+    df = spark.read.options(**CSV_READ).csv(path)
+    held = {c.strip().lstrip("\ufeff"): c for c in df.columns}
+    cells = {name: F.col(f"`{held[head]}`") if head in held else F.lit(None).cast("string") for head, name in RIGHTS_CSV_HEADER}
+    df = df.select(*(cell.alias(name) for name, cell in cells.items()), "_metadata")
     return df.select(
         F.col("contact_no").try_cast("long").alias("contact_no"),
         F.lit(conference_id).cast("long").alias("conference_id"),

@@ -23,33 +23,35 @@ XML_OPTIONS = {
     "nullValue": "",
 }
 
-# The document must open with the expected root (after an optional BOM, XML
-# declaration, comments or doctype) and end right after closing it.
-_PROLOG = r"(?s)\A\x{FEFF}?\s*(<\?xml.*?\?>)?(\s|<!--.*?-->|<!DOCTYPE[^>]*>)*<" + ROOT_ELEMENT + r"[\s/>]"
-_EPILOG = r"(?s)(</" + ROOT_ELEMENT + r"\s*>|<" + ROOT_ELEMENT + r"(\s[^>]*)?/>)(\s|<!--(?:(?!-->).)*-->)*\z"
+# What may stand around the root element once comments are gone. Every run is taken at once and
+# never given back, so a long run of blank lines costs neither time nor stack.
+_MISC = r"(?:\s++|<\?.*?\?>)*+"
+_DOCTYPE = r"(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?+>)?+"
+_OPENING = r"(?s)\A\x{FEFF}?+" + _MISC + _DOCTYPE + _MISC + "<" + ROOT_ELEMENT + r"(?:[\s/][^>]*+)?+"
+_COMMENTS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+
+
+def is_framed(xml: Column) -> Column:
+    """Whether a document is one root element of the expected name, with only declarations, instructions and comments around it."""
+    bare = F.when(F.contains(xml, F.lit("<!")), F.regexp_replace(xml, _COMMENTS, "")).otherwise(xml)
+    close = F.locate("</" + ROOT_ELEMENT, bare)
+    # What follows the first closing tag must be nothing but white space and instructions.
+    rest = F.substring(bare, close, F.length(bare))
+    whole = bare.rlike(_OPENING + "(?<!/)>") & rest.rlike(r"(?s)\A</" + ROOT_ELEMENT + r"\s*+>" + _MISC + r"\z")
+    return F.when(close > 0, whole).otherwise(bare.rlike(_OPENING + "(?<=/)>" + _MISC + r"\z"))
+
 
 # file_path is toc/c<conference_id>/<tag>-toc-v<version>.xml
 FILE_PATH_PATTERN = r"^toc/c(\d+)/(.+)-toc-v(\d+)\.xml$"
 
 
-def spread_documents(docs: DataFrame, source: DataFrame) -> DataFrame:
-    """Hash-spread documents over the cores when the source has too few splits.
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Deal documents over ``spark.sql.shuffle.partitions`` tasks by export id.
 
-    A document is parsed by one task. A large export table has many splits and
-    is parsed where it lies; a table with fewer splits than cores (one row
-    group holding many documents) would parse serially, so its rows are spread
-    by export_id first.
+    Parsing costs far more than moving a document, and a file of exports often
+    holds many documents in one split, so they are always dealt out first.
     """
-    spark = docs.sparkSession
-    try:
-        target = spark.sparkContext.defaultParallelism
-        splits = source.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect): always spread.
-        target, splits = int(spark.conf.get("spark.sql.shuffle.partitions")), 0
-    if splits < target:
-        return docs.repartition(target, "export_id")
-    return docs
+    return docs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "export_id")
 
 
 def parse_documents(toc_files: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def parse_documents(toc_files: DataFrame) -> DataFrame:
     array of paper structs in document order, null when malformed).
     """
     doc = F.from_xml(F.col("xml"), TOC_DOCUMENT, XML_OPTIONS)
-    framed = F.col("xml").rlike(_PROLOG) & F.col("xml").rlike(_EPILOG)
+    framed = is_framed(F.col("xml"))
     parsed = toc_files.withColumn("_doc", doc).withColumn("_framed", framed)
     well_formed = (
         F.col("_doc").isNotNull() & F.col(f"_doc.{CORRUPT_COLUMN}").isNull() & F.col("_framed")
@@ -100,10 +102,20 @@ def explode_papers(parsed: DataFrame, keep: list[str]) -> DataFrame:
 
 def toc_papers(toc_files: DataFrame) -> DataFrame:
     """Every paper of every well-formed export (the papers table)."""
-    docs = spread_documents(toc_files.select("export_id", "conference_id", "xml"), toc_files)
+    docs = spread_documents(toc_files.select("export_id", "conference_id", "xml"))
     return explode_papers(parse_documents(docs), ["export_id", "conference_id"])
 
 
+def export_titles(toc_files: DataFrame) -> DataFrame:
+    """The paper titles of every well-formed export, and one row with ``is_paper`` false for the export itself."""
+    parsed = parse_documents(spread_documents(toc_files.select("export_id", "conference_id", "xml")))
+    export = F.array(F.struct(F.lit(False).alias("is_paper"), F.lit(None).cast("string").alias("paper_title")))
+    titles = F.transform("papers", lambda p: F.struct(F.lit(True).alias("is_paper"), p["paper_title"].alias("paper_title")))
+    rows = F.explode_outer(F.when(F.col("well_formed"), F.concat(export, titles))).alias("row")
+    rows = parsed.select("export_id", "conference_id", rows).where("row is not null")
+    return rows.select("export_id", "conference_id", "row.is_paper", "row.paper_title")
+
+
 def with_track(df: DataFrame, path_col: str = "file_path") -> DataFrame:
     """Add ``tag`` and ``version`` read from an export's file path."""
     return df.withColumn("tag", F.nullif(F.regexp_extract(path_col, FILE_PATH_PATTERN, 2), F.lit(""))).withColumn(
@@ -113,7 +125,7 @@ def with_track(df: DataFrame, path_col: str = "file_path") -> DataFrame:
 
 def file_validation(toc_files: DataFrame) -> DataFrame:
     """Per export: track, version, well-formedness and paper counts."""
-    docs = spread_documents(toc_files.select("export_id", "conference_id", "file_path", "xml"), toc_files)
+    docs = spread_documents(toc_files.select("export_id", "conference_id", "file_path", "xml"))
     parsed = parse_documents(docs)
     no_authors = F.filter("papers", lambda p: F.size(last_authors_block(p)) == 0)
     return with_track(parsed).select(

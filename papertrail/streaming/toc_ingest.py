@@ -60,11 +60,13 @@ def xml_parse_error(xml: pd.Series) -> pd.Series:
     return xml.map(one)
 
 
-def _ingested_ids(spark: SparkSession, base: str) -> DataFrame:
+def _ingested_ids(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
+    """Exports that other batches have ingested; a replayed batch writes its own anew."""
     ids = []
     for name, schema in (("papers", PAPERS_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
         try:
-            ids.append(spark.read.schema(schema).parquet(os.path.join(base, name)).select("export_id"))
+            written = spark.read.schema(schema).parquet(os.path.join(base, name))
+            ids.append(written.where(F.col("batch_id") != batch_id).select("export_id"))
         except AnalysisException:
             continue
     if not ids:
@@ -78,8 +80,8 @@ def _ingested_ids(spark: SparkSession, base: str) -> DataFrame:
 def _ingest_batch(base: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.join(_ingested_ids(spark, base), "export_id", "left_anti")
-        docs = spread_documents(new.select("export_id", "conference_id", "file_path", "xml"), batch)
+        new = batch.dropDuplicates(["export_id"]).join(_ingested_ids(spark, base, batch_id), "export_id", "left_anti")
+        docs = spread_documents(new.select("export_id", "conference_id", "file_path", "xml"))
         parsed = parse_documents(docs).persist()
         try:
             papers = explode_papers(parsed, ["export_id", "conference_id"])

@@ -125,7 +125,7 @@ def test_full_list_and_export(spark):
     assert fl[("main", 4)].author == "" and fl[("main", 4)].email == ""
     rows = P.proceedings_rows(papers)
     out = tempfile.mkdtemp(prefix="export-")
-    write_proceedings(rows, out)
+    out = write_proceedings(rows, out)
     files = sorted(glob.glob(os.path.join(out, "conference_id=7", "tag=main", "part-*.txt")))
     data = b"".join(open(f, "rb").read() for f in files)
     lines = data.split(b"\r\n")
@@ -257,7 +257,11 @@ def test_single_file_export_and_csv_checklist(spark, data_dir):
 
     papers = P.select_tracks(M.scan_manifest(manifest_table(spark)), toc_table(spark))
     out = tempfile.mkdtemp(prefix="export1-")
-    write_proceedings(P.proceedings_rows(papers), out, single_file=True)
+    folder = write_proceedings(P.proceedings_rows(papers), out)
+    # A later export without the track holds no file of it.
+    later = write_proceedings(P.proceedings_rows(papers).where("tag <> 'main'"), out)
+    assert later > folder and not glob.glob(os.path.join(later, "conference_id=7", "tag=main"))
+    out = folder
     files = glob.glob(os.path.join(out, "conference_id=7", "tag=main", "part-*.txt"))
     assert len(files) == 1
     assert open(files[0], "rb").read().count(b"\r\n") == 6

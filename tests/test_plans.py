@@ -89,28 +89,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     assert a == b
 
 
-def test_hot_title_split_gives_the_same_reconciliation(spark, data_dir):
-    from compare import diff, rows_of_spark
-    from papertrail.operators import registration as R
+def test_title_join_equals_the_plain_join(spark):
+    from papertrail.operators.joins import title_condition, title_join
 
-    root = os.path.join(data_dir, "odd")
-    i = Inputs(spark, root)
-    plain = R.public(R.reconcile(i.full_list, i.forms, hot_threshold=10**9))
-    # Titles with more than one response count as hot here, so both paths are exercised.
-    split = R.public(R.reconcile(i.full_list, i.forms, hot_threshold=1, salt_buckets=4))
-    a, b = rows_of_spark(plain), rows_of_spark(split)
-    assert not diff(a, b), diff(a, b)
-    plan = _plan(R.reconcile(i.full_list, i.forms, hot_threshold=1, salt_buckets=4))
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-
-
-def test_hot_title_split_gives_the_same_checklists(spark, data_dir):
-    from compare import diff, rows_of_spark
-    from papertrail.operators import checklist as C
-
-    i = Inputs(spark, os.path.join(data_dir, "odd"))
+    left = spark.createDataFrame([(1, "A", 1), (1, "B", 2), (1, None, 3), (2, "A", 4), (1, "B", 5)], "lc long, lt string, l int")
+    right = spark.createDataFrame([(1, "A", 1), (1, "A", 2), (1, None, 3), (1, None, 4), (2, "C", 5)], "rc long, rt string, r int")
     for how in ("inner", "left", "right", "full"):
-        plain = C.checklist(i.rights, i.papers_with_ids, how, hot_threshold=10**9)
-        split = C.checklist(i.rights, i.papers_with_ids, how, hot_threshold=0, salt_buckets=3)
-        a, b = rows_of_spark(plain), rows_of_spark(split)
-        assert not diff(a, b), (how, diff(a, b))
+        got = title_join(left, right, ("lc", "lt"), ("rc", "rt"), how)
+        want = left.join(right, title_condition("lc", "lt", "rc", "rt"), how)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), how
+        assert "CartesianProduct" not in _plan(got) and "BroadcastNestedLoopJoin" not in _plan(got)
