@@ -75,7 +75,8 @@ def settle(rows: pd.DataFrame) -> pd.DataFrame:
     """Round the last group of a source, whose last open document goes where it is nearer to.
 
     The words this adds or lacks are evened out by settled documents, largest
-    first, so that the source misses its target by a small document at most.
+    first, where that helps. The source misses its target by half a document at
+    most, and mostly by far less.
     """
     rows = trade(rows)
     size, share = rows["size"].to_numpy(float), rows["share"].to_numpy(float)
