@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from papertrail.llm.texts import written
 
 NEAREST = 20
-PROBED_SHARE = 0.4
+# Evenly spread vectors need most lists for a recall above 0.95; clustered ones need far fewer.
+PROBED_SHARE = 0.8
 LIST_ROWS = 500
 MAX_LISTS = 4096
 SAMPLE = 20_000
