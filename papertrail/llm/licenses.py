@@ -8,12 +8,12 @@ priority win: a detection that lies within a stronger one is suppressed.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from papertrail.llm.texts import annotate, words
+from papertrail.llm.texts import annotate, reaches, words
 
 # Short names that stand for a license wherever their words occur.
 PHRASES = {
@@ -165,11 +165,13 @@ def detections(text: bytes | None, rules: list[Rule]) -> tuple[int, list[dict]]:
     for r in rules:
         if r.keyword not in line:
             continue
+        starts, ends = reaches((h["start"], h["end"]) for h in hits if h["kept"])
         for m in r.pattern.finditer(line):
             if spaces is None:
                 spaces = [i for i, c in enumerate(line) if c == 32]
             start, end = bisect_left(spaces, m.start()), bisect_left(spaces, m.end())
-            within = any(h["kept"] and h["start"] <= start and end <= h["end"] for h in hits)
+            stronger = bisect_right(starts, start)
+            within = stronger > 0 and ends[stronger - 1] >= end
             hits.append({"label": r.label, "start": start, "end": end, "confidence": r.confidence,
                          "phrase": r.phrase, "kept": not within})
     return len(found), hits

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame
 
-from papertrail.llm.texts import annotate
+from papertrail.llm.texts import annotate, reaches
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = string.ascii_letters + string.digits + "._%+-"
@@ -34,10 +35,11 @@ DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
           "seven": "7", "eight": "8", "nine": "9", "plus": "+"}
 SPELLED = "|".join(DIGITS)
 
+# Outer white space is taken from its first character on, so a long run is read once.
 DISGUISE = re.compile(
     rf"(?P<same>[{re.escape(''.join(SAME))}])"
-    r"|(?P<at>\s*[\[({<]\s*(?:at|AT|At|@)\s*[\])}>]\s*)"
-    r"|(?P<dot>\s*[\[({<]\s*(?:dot|DOT|Dot|\.)\s*[\])}>]\s*)"
+    r"|(?P<at>(?<!\s)\s*+[\[({<]\s*(?:at|AT|At|@)\s*[\])}>]\s*)"
+    r"|(?P<dot>(?<!\s)\s*+[\[({<]\s*(?:dot|DOT|Dot|\.)\s*[\])}>]\s*)"
     # Bare words count only as a whole address: name at host dot domain.
     r"|(?P<bare>(?<=[A-Za-z0-9])\s+(?:at|AT)\s+(?=[A-Za-z0-9-]+(?:\s+(?:dot|DOT)\s+[A-Za-z0-9-]+)+))"
     r"|(?P<stop>(?<=[A-Za-z0-9])\s+(?:dot|DOT)\s+(?=[A-Za-z0-9]))"
@@ -132,10 +134,11 @@ def find(text: bytes | None) -> tuple[list[dict], list[dict]]:
     hidden = []
     if may_be_disguised(text):
         copy, starts, ends = normalised(source)
-        taken = sorted((start, end) for _, start, end in found)
+        taken, reach = reaches((start, end) for _, start, end in found)
         for kind, start, end in plain(copy, len(copy)) if copy != source else []:
             span = starts[start], ends[end - 1]
-            if all(span[1] <= a or b <= span[0] for a, b in taken):
+            before = bisect_left(taken, span[1])
+            if not before or reach[before - 1] <= span[0]:
                 hidden.append((kind, *span))
 
     def order(spans):

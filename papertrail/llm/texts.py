@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,15 @@ def words(text: bytes | None) -> list[bytes]:
     return text.translate(WORD_BYTES).split() if text else []
 
 
+def reaches(spans: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts of some spans in order, and the furthest end of all spans up to each.
+
+    With them, one binary search tells whether any span covers or overlaps another.
+    """
+    spans = sorted(spans)
+    return [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+
+
 def quoted(name: str) -> str:
     """Column name as a reference that may hold dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
