@@ -4,7 +4,9 @@ Vectors are rotated at random, so that any few dimensions are a fair sample of
 all, and dealt into lists around learned centres. A query scans the lists whose
 centres are nearest to it, one block of dimensions after another: after each
 block, the inner product so far bounds the whole one with high confidence, and
-candidates that cannot reach the query's current best are abandoned.
+candidates that cannot reach the query's current best are abandoned. The
+nearest lists come first and then eight times as many in each round, so that
+later rounds start from a good current best and return few candidates.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ PROBED_SHARE = 0.8
 LIST_ROWS = 500
 MAX_LISTS = 4096
 SAMPLE = 20_000
+FIRST_LISTS, MORE_LISTS = 8, 8
 BLOCK_ROWS = 4096
 QUERY_ROWS = 128
 DIMENSION_BLOCK = 16
@@ -52,10 +55,11 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (length["n"] if length else 0))
 
 
-def scan(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def scan(queries: np.ndarray, candidates: np.ndarray, k: int, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query and a candidate that survive the scan, by row numbers.
 
-    Both are rotated. The rest of an inner product is a sum over dimensions not
+    ``bars`` holds the score that each query's candidates must reach at least.
+    Both tables are rotated. The rest of an inner product is a sum over dimensions not
     yet seen; under a random rotation it exceeds ``CONFIDENCE`` times the
     product of the remaining lengths over the root of the remaining dimensions
     with a chance of about one in ten thousand.
@@ -72,9 +76,8 @@ def scan(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarra
         left = d - i - DIMENSION_BLOCK
         spread = CONFIDENCE * np.sqrt(np.outer(rest_q, rest_c) / max(1, left)) if left > 0 else 1e-9
         low = np.where(alive, so_far - spread, -np.inf)
-        if low.shape[1] > k:
-            bar = np.partition(low, -k, axis=1)[:, -k]
-            alive &= so_far + spread >= bar[:, None]
+        bar = np.maximum(bars, np.partition(low, -k, axis=1)[:, -k]) if low.shape[1] > k else bars
+        alive &= so_far + spread >= bar[:, None]
     return np.nonzero(alive)
 
 
@@ -101,9 +104,10 @@ def search_block(k: int):
             vectors, asked = matrix(candidates["vector"]), matrix(queries["vector"])
             turn = rotation(vectors.shape[1])
             turned, ids = vectors @ turn, candidates["ids"].to_numpy()
+            bars = queries["bar"].fillna(-np.inf).to_numpy(float)
             for i in range(0, len(asked), QUERY_ROWS):
                 part = asked[i : i + QUERY_ROWS]
-                q, c = scan(part @ turn, turned, k)
+                q, c = scan(part @ turn, turned, k, bars[i : i + QUERY_ROWS])
                 score = np.einsum("ij,ij->i", part[q], vectors[c])
                 found = pd.DataFrame({"query": queries["query"].to_numpy()[i + q], "score": score, "ids": ids[c]})
                 found["first"] = [x[0] for x in found["ids"]]
@@ -114,6 +118,32 @@ def search_block(k: int):
     return search
 
 
+def search_lists(vectors: DataFrame, sizes: dict[int, int], queries: DataFrame, k: int) -> DataFrame:
+    """Search the list named by each row of ``queries``, long lists in blocks: ``query, score, vec_id``."""
+    asked = {r["list"]: r["count"] for r in queries.groupBy("list").count().collect()}
+
+    def blocks(counts: dict[int, int]):
+        return F.create_map(*(F.lit(x) for i in sizes for x in (i, -(-max(1, counts.get(i, 0)) // BLOCK_ROWS))))[F.col("list")]
+
+    def own(parts, key):
+        return F.pmod(F.xxhash64(key), parts).cast("int")
+
+    def every(parts):
+        return F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))
+
+    left = vectors.where(F.col("list").isin(*asked)).withColumn("block", own(blocks(sizes), "vector")).withColumn("turn", every(blocks(asked)))
+    right = queries.withColumn("turn", own(blocks(asked), "query")).withColumn("block", every(blocks(sizes)))
+    key = ["list", "block", "turn"]
+    hits = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(search_block(k), "query long, score double, ids array<long>")
+    return hits.select("query", "score", F.explode("ids").alias("vec_id"))
+
+
+def leading(hits: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best hits of every query."""
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    return hits.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
+
+
 def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFrame:
     """The ``k`` vectors of largest inner product with each query: ``query_id, rank, vec_id, score``.
 
@@ -151,29 +181,21 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
         enough = np.maximum(probed, (held <= k).sum(axis=1) + 1)
         return pd.Series([r[:m] for r, m in zip(ranked, enough, strict=True)])
 
-    wanted = asked.groupBy("vector").agg(F.min("vec_id").alias("query")).withColumn("list", F.explode(probes("vector")))
-    wanted = written(spark, wanted, "probes")
-    asked_of = {r["list"]: r["count"] for r in wanted.groupBy("list").count().collect()}
-
-    def blocks(counts: dict[int, int]):
-        return F.create_map(*(F.lit(x) for i in sizes for x in (i, -(-max(1, counts.get(i, 0)) // BLOCK_ROWS))))[F.col("list")]
-
-    def own(parts, key):
-        return F.pmod(F.xxhash64(key), parts).cast("int")
-
-    def every(parts):
-        return F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))
-
-    left = distinct.withColumn("block", own(blocks(sizes), "vector")).withColumn("turn", every(blocks(asked_of)))
-    right = wanted.where(F.col("list").isin(*sizes)).withColumn("turn", own(blocks(asked_of), "query")).withColumn("block", every(blocks(sizes)))
-    key = ["list", "block", "turn"]
-    hits = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(
-        search_block(k + 1), "query long, score double, ids array<long>")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    hits = hits.select("query", "score", F.explode("ids").alias("vec_id"))
-    hits = hits.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).drop("place")
+    wanted = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
+    wanted = written(spark, wanted.select("query", "vector", F.posexplode(probes("vector")).alias("place", "list")), "probes")
+    best, low, high = None, 0, FIRST_LISTS
+    while low < len(found.value):
+        part = wanted.where(F.col("place").between(low, high - 1) & F.col("list").isin(*sizes)).drop("place")
+        if best is None:
+            part = part.withColumn("bar", F.lit(None).cast("double"))
+        else:
+            bars = best.groupBy("query").agg(F.when(F.count("*") > k, F.min("score")).alias("bar"))
+            part = part.join(bars, "query", "left")
+        hits = search_lists(distinct, sizes, part, k + 1)
+        best = written(spark, leading(hits if best is None else best.unionByName(hits), k + 1), "nearest")
+        low, high = high, high * MORE_LISTS
     same = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
-    answers = asked.join(same, "vector").select(F.col("vec_id").alias("query_id"), "query").join(hits, "query")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    answers = answers.where("vec_id <> query_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    answers = asked.join(same, "vector").select(F.col("vec_id").alias("query_id"), "query").join(best, "query")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    answers = answers.where("vec_id <> query_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return answers.select("query_id", "rank", "vec_id", "score")
