@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from papertrail.operators import checklist as C
 from papertrail.plans.common import Inputs
 from papertrail.session import work_dir
-from papertrail.sinks.datasets import write_checklists
+from papertrail.sinks.datasets import run_folder, write_checklists
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +19,8 @@ def compliance_checklist(spark: SparkSession, root: str, out_dir: str | None = N
     """Inner checklist; written as one checklist per conference ordered by paper number."""
     i = Inputs(spark, root)
     rows = C.checklist(i.rights, i.papers_with_ids, "inner")
-    out_dir = out_dir or work_dir(spark, "checklist")
-    write_checklists(rows, out_dir)
-    return spark.read.schema(rows.schema).parquet(out_dir).select(*C.CHECKLIST_COLUMNS)
+    written = write_checklists(rows, out_dir or work_dir(spark, "checklist"))
+    return spark.read.schema(rows.schema).parquet(written).select(*C.CHECKLIST_COLUMNS)
 
 
 def checklist_left(spark: SparkSession, root: str) -> DataFrame:
@@ -41,13 +39,13 @@ def checklist_outer(spark: SparkSession, root: str, out_dir: str | None = None)
     """Full outer checklist for conferences whose two sides are equally many.
 
     Conferences failing the guard are written with both counts to
-    ``<out_dir>/guard_failures`` (by default under the checkpoint folder), and
+    a new folder ``guard_failures-<time>`` in ``out_dir`` (by default under the checkpoint folder), and
     one warning names how many there are and where they were written.
     """
     i = Inputs(spark, root)
     failures = C.failed_guard(i.rights, i.papers_with_ids)
-    path = os.path.join(out_dir or work_dir(spark, "checklist-outer"), "guard_failures")
-    failures.write.mode("overwrite").parquet(path)
+    path = run_folder(out_dir or work_dir(spark, "checklist-outer"), "guard_failures")
+    failures.write.parquet(path)
     n = spark.read.parquet(path).count()
     if n:
         log.warning("%d conferences fail the outer checklist's row-count guard; see %s", n, path)

@@ -65,8 +65,10 @@ def registration_status_report(spark: SparkSession, root: str, out_dir: str | No
     The reports are written as datasets under ``out_dir`` (by default a fresh
     folder under the session's checkpoint folder): ``full_list``,
     ``type_summary``, ``registration_summary``, ``unregistered_papers``,
-    ``orphan_registrations`` and ``track_status`` (partitioned by conference
-    and tag). The reconciliation is computed once and persisted for the writes.
+    ``orphan_registrations``, ``reconciliation`` and ``track_status``
+    (partitioned by conference and tag). An ``out_dir`` that already holds them
+    is an error. The reconciliation and the track
+    status are computed once and persisted for the writes.
     """
     from papertrail.operators import papers as P
 
@@ -76,8 +78,8 @@ def registration_status_report(spark: SparkSession, root: str, out_dir: str | No
     # Papers and the reconciliation feed every dataset below: keep them for the run.
     papers = r.i.papers.persist()
     reconciled = r.reconciled.persist()
+    status = R.track_status(reconciled).persist()
     try:
-        status = R.track_status(reconciled)
         orphans = R.orphan_registrations(reconciled)
         write_dataset(r.i.full_list, os.path.join(out_dir, "full_list"), order_by=["conference_id", "tag", "paper_pos"])
         write_dataset(P.type_summary(papers), os.path.join(out_dir, "type_summary"),
@@ -87,10 +89,12 @@ def registration_status_report(spark: SparkSession, root: str, out_dir: str | No
         write_dataset(R.unregistered_papers(reconciled), os.path.join(out_dir, "unregistered_papers"),
                       order_by=["conference_id", "title"])
         write_dataset(orphans, os.path.join(out_dir, "orphan_registrations"), order_by=["conference_id", "title"])
+        write_dataset(reconciled, os.path.join(out_dir, "reconciliation"))
         write_dataset(status, os.path.join(out_dir, "track_status"), partition_by=["conference_id", "tag"],
                       order_by=R.GROUP_COLUMNS[2:8] + ["r_status"])
         write_dataset(R.status_report(r.i.manifest, papers, status, orphans), os.path.join(out_dir, "status_report"))
     finally:
+        status.unpersist()
         reconciled.unpersist()
         papers.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "status_report"))

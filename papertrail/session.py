@@ -38,7 +38,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
     is. Only when it is unset and Spark runs in one process (a laptop or a test
-    run), a private folder is made; a cluster without the setting is an error, so that jobs that cut lineage or keep streaming checkpoints still work.
+    run), a private folder is made. A cluster without the setting is an error,
+    as its executors could not see a folder of the driver's machine.
     """
     try:
         sc = spark.sparkContext

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from papertrail.sinks.datasets import run_folder
+
 PUBLISHER_FIELDS = ["paper_type", "paper_title", "authors_affiliations", "lead_email", "other_emails"]
 
 LINE_END = "\r\n"
@@ -35,7 +35,7 @@ def write_proceedings(rows: DataFrame, path: str) -> str:
     export before it as it was.
     """
     order = ["conference_id", "tag", "paper_pos"]
-    folder = f"{path.rstrip('/')}/export-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    folder = run_folder(path, "export")
     (
         rows.repartition("conference_id", "tag")
         .sortWithinPartitions(*order)

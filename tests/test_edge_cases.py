@@ -268,8 +268,7 @@ def test_single_file_export_and_csv_checklist(spark, data_dir):
 
     i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
     rows = CK.checklist(i.rights, i.papers_with_ids, "inner")
-    out = tempfile.mkdtemp(prefix="checklist-csv-")
-    write_checklists(rows, out, fmt="csv")
+    out = write_checklists(rows, tempfile.mkdtemp(prefix="checklist-csv-"), fmt="csv")
     back = spark.read.options(header="true").csv(out)
     assert back.count() == rows.count()
     first = sorted(glob.glob(os.path.join(out, "conference_id=*", "part-*.csv")))[0]
