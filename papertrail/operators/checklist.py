@@ -8,7 +8,9 @@ with built-in array expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrail.operators.joins import title_join
@@ -34,11 +36,14 @@ def _title_match(left_conf, left_title, right_conf, right_title):
 _SWAPPED = {"inner": "inner", "left": "right", "right": "left", "full": "full"}
 
 
-def checklist(rights: DataFrame, papers_with_ids: DataFrame, how: str = "inner") -> DataFrame:
+def checklist(
+    rights: DataFrame, papers_with_ids: DataFrame, how: str = "inner", checks: Sequence[str] = CHECKLIST_CHECKS
+) -> DataFrame:
     """Rights forms joined to main-track papers on conference and exact title.
 
     ``how`` is ``inner``, ``left`` (every rights form), ``right`` (every paper)
-    or ``full``. Check columns start as empty text for reviewers to fill in.
+    or ``full``. The columns named by ``checks`` start as empty text for
+    reviewers to fill in.
     """
     r = rights.select(
         F.col("conference_id").alias("_r_conf"), F.col("title").alias("_r_title"), "contact_no", "doi",
@@ -61,7 +66,7 @@ def checklist(rights: DataFrame, papers_with_ids: DataFrame, how: str = "inner")
         "author",
         "email",
         "doi",
-        *[F.lit("").alias(c) for c in CHECKLIST_CHECKS],
+        *[F.lit("").alias(c) for c in checks],
     )
 
 
@@ -95,6 +100,39 @@ def false_check_count(checks=CHECK_COLUMNS):
     return F.size(F.filter(F.array(*[F.col(c) for c in checks]), lambda v: F.upper(v) == "FALSE"))
 
 
+def _same_row(left: DataFrame, right: DataFrame) -> Column:
+    """Whether two tables' rows stand for the same checklist entry; null titles and DOIs are equal."""
+    return (
+        (left["conference_id"] == right["_s_conf"])
+        & left["title"].eqNullSafe(right["_s_title"])
+        & left["doi"].eqNullSafe(right["_s_doi"])
+    )
+
+
+def _sheet_key() -> list[Column]:
+    return [F.col("conference_id").alias("_s_conf"), F.col("title").alias("_s_title"), F.col("doi").alias("_s_doi")]
+
+
+def refreshed_checklist(checklist_rows: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The checklist with the check results that reviewers have saved for the same conference, title and DOI.
+
+    Saved cells come as they are, nulls included. A row without a saved sheet
+    row has empty cells and no reviewer. ``overall_check`` is judged anew.
+    """
+    saved = sheet.select(*_sheet_key(), *CHECK_COLUMNS, "reviewer", F.lit(True).alias("_saved"))
+    rows = checklist_rows.drop(*CHECKLIST_CHECKS)
+    joined = rows.join(saved, _same_row(rows, saved), "left")
+    cells = {c: F.when(F.col("_saved"), F.col(c)).otherwise(F.lit("")) for c in CHECK_COLUMNS}
+    verdict = F.when(false_check_count() > 0, "FAIL").otherwise("OK")
+    return joined.withColumns(cells).withColumn(OVERALL_CHECK, verdict).select(*rows.columns, *CHECKLIST_CHECKS, "reviewer")
+
+
+def departed_rows(sheet: DataFrame, checklist_rows: DataFrame) -> DataFrame:
+    """Saved sheet rows whose paper is no longer in the checklist, with all their cells."""
+    keys = checklist_rows.select(*_sheet_key()).distinct()
+    return sheet.join(keys, _same_row(sheet, keys), "left_anti")
+
+
 def checklist_verdict(sheet: DataFrame) -> DataFrame:
     """Overall verdict of each current sheet row: FAIL when any check is FALSE."""
     n = false_check_count()

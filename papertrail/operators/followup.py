@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from papertrail.functions.text import casefold, strip_ws
+from papertrail.functions.text import casefold, join_aligned, strip_ws
 from papertrail.operators.registration import NA
 
 
@@ -19,7 +19,7 @@ def utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def author_outreach_list(papers: DataFrame, full_list: DataFrame, reconciled: DataFrame) -> DataFrame:
+def author_outreach_list(papers: DataFrame, reconciled: DataFrame) -> DataFrame:
     """Selected papers with no registered author yet, with e-mails to remind."""
     per_title = (
         reconciled.where(F.col("p_status") == "included")
@@ -32,8 +32,8 @@ def author_outreach_list(papers: DataFrame, full_list: DataFrame, reconciled: Da
     emails = F.transform("authors", lambda a: a["email_address"])
     base = papers.select(
         "conference_id", "tag", "paper_pos", "paper_title", F.get(emails, 0).alias("lead_email"),
-        F.coalesce(F.col("paper_title"), F.lit(NA)).alias("title"),
-    ).join(full_list.select("conference_id", "tag", "paper_pos", "email"), ["conference_id", "tag", "paper_pos"])
+        join_aligned(emails).alias("email"), F.coalesce(F.col("paper_title"), F.lit(NA)).alias("title"),
+    )
     joined = base.join(per_title, ["conference_id", "tag", "title"], "left")
     return joined.where(~F.coalesce(F.col("_registered"), F.lit(False))).select(
         "conference_id", "tag", "paper_pos", "paper_title", "lead_email", "email",

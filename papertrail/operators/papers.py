@@ -18,8 +18,8 @@ from papertrail.sources.toc import explode_papers, parse_documents, spread_docum
 PAPER_KEY = ["conference_id", "tag", "paper_pos"]
 
 
-def select_tracks(manifest_tracks: DataFrame, toc_files: DataFrame) -> DataFrame:
-    """Papers of every manifest track, parsed from the export it selects.
+def parse_tracks(manifest_tracks: DataFrame, toc_files: DataFrame) -> DataFrame:
+    """The export that each manifest track selects, parsed: ``papers`` is null where it is malformed.
 
     The export table is semi-filtered to the selected files *before* parsing,
     so superseded exports are never parsed. The manifest side is one row per
@@ -29,8 +29,12 @@ def select_tracks(manifest_tracks: DataFrame, toc_files: DataFrame) -> DataFrame
     chosen = manifest_tracks.select("conference_id", "tag", F.col("path").alias("file_path"))
     files = toc_files.select("export_id", "conference_id", "file_path", "xml")
     joined = spread_documents(files.join(chosen, ["conference_id", "file_path"], "inner"))
-    parsed = parse_documents(joined)
-    return explode_papers(parsed, ["conference_id", "tag", "export_id"])
+    return parse_documents(joined)
+
+
+def select_tracks(manifest_tracks: DataFrame, toc_files: DataFrame) -> DataFrame:
+    """Papers of every manifest track, from the export it selects."""
+    return explode_papers(parse_tracks(manifest_tracks, toc_files), ["conference_id", "tag", "export_id"])
 
 
 def scan_tracks(track_manifests: DataFrame, toc_files: DataFrame) -> DataFrame:

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrail.operators import checklist as C
+from papertrail.operators import papers as P
 from papertrail.plans.common import Inputs
 from papertrail.session import work_dir
-from papertrail.sinks.datasets import run_folder, write_checklists
+from papertrail.schemas import CHECK_COLUMNS
+from papertrail.sinks.datasets import read_checklists_in_order, run_folder, write_checklists, write_dataset
+from papertrail.sources import toc as TOC
+from papertrail.sources.files import ConferenceFiles
+from papertrail.sources.rights import rights_upsert as rights_rows
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +29,45 @@ def compliance_checklist(spark: SparkSession, root: str, out_dir: str | None = N
     return spark.read.schema(rows.schema).parquet(written).select(*C.CHECKLIST_COLUMNS)
 
 
+def checklist_from_files(spark: SparkSession, folder: str, conferences: DataFrame, checks: Sequence[str]) -> DataFrame:
+    """The checklist made from files, with the caller's check columns.
+
+    ``folder`` is laid out as ``ConferenceFiles`` describes, and each
+    conference's only TOC document is that of its main track. ``conferences``
+    gives each ``conference_id`` its ``tracking_prefix``. A conference without a
+    readable document has no rows.
+    """
+    files = ConferenceFiles(spark, folder)
+    parsed = TOC.parse_documents(TOC.spread_documents(files.toc_files))
+    papers = TOC.explode_papers(parsed.withColumn("tag", F.lit("main")), ["conference_id", "tag"])
+    rows = C.checklist(rights_rows(files.rights_records), P.papers_with_ids(papers, conferences), "inner", checks)
+    return rows.select("conference_id", "contact_no", "paper_pos", "paper_id", "title", "paper_type", "author", "email", "doi", *checks)
+
+
+def checklist_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The written checklist of every conference, each row with its place in the conference's checklist."""
+    i = Inputs(spark, root)
+    rows = C.checklist(i.rights, i.papers_with_ids, "inner")
+    written = write_checklists(rows, out_dir or work_dir(spark, "checklist"))
+    columns = [c for c in C.CHECKLIST_COLUMNS if c != "conference_id"]
+    return read_checklists_in_order(spark, written, rows.schema).select("conference_id", "row_no", *columns)
+
+
+def checklist_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The checklist made anew from current rights and papers, with the results reviewers already entered.
+
+    Writes one checklist per conference, and beside them ``departed``: saved
+    sheet rows whose paper has left the checklist, so no result is lost.
+    """
+    i = Inputs(spark, root)
+    out_dir = out_dir or work_dir(spark, "checklist-refresh")
+    rows = C.refreshed_checklist(C.checklist(i.rights, i.papers_with_ids, "inner"), i.sheet)
+    written = spark.read.schema(rows.schema).parquet(write_checklists(rows, out_dir))
+    write_dataset(C.departed_rows(i.sheet, written), run_folder(out_dir, "departed"))
+    return written.select(
+        "conference_id", "contact_no", "paper_pos", "paper_id", "title", "doi", *CHECK_COLUMNS, C.OVERALL_CHECK, "reviewer")
+
+
 def checklist_left(spark: SparkSession, root: str) -> DataFrame:
     """Checklist keeping every current rights form."""
     i = Inputs(spark, root)

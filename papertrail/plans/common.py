@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from papertrail.operators import papers as P
+from papertrail.sources.files import ConferenceFiles
 from papertrail.sources.forms import scan_registration_forms
 from papertrail.sources.manifest import scan_manifest
 from papertrail.sources.rights import rights_upsert
@@ -13,10 +14,14 @@ from papertrail.tables import Tables
 
 
 class Inputs:
-    """The derived inputs of one table folder, built lazily and reused within a job."""
+    """The derived inputs of one table folder, built lazily and reused within a job.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.t = Tables(spark, root)
+    Instead of a folder, ``root`` may be an object with the tables as
+    attributes, such as ``ConferenceFiles``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | Tables | ConferenceFiles):
+        self.t = Tables(spark, root) if isinstance(root, str) else root
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):

@@ -10,12 +10,13 @@ from papertrail.operators import registration as R
 from papertrail.plans.common import Inputs
 from papertrail.session import work_dir
 from papertrail.sinks.datasets import write_dataset
+from papertrail.sources.files import ConferenceFiles
 
 
 class Registration:
     """The registration reports of one table folder, reconciled once."""
 
-    def __init__(self, spark: SparkSession, root: str, inputs: Inputs | None = None):
+    def __init__(self, spark: SparkSession, root: str | ConferenceFiles, inputs: Inputs | None = None):
         self.i = inputs or Inputs(spark, root)
         self.reconciled = R.reconcile(self.i.full_list, self.i.forms)
         self.status = R.track_status(self.reconciled)
@@ -59,9 +60,12 @@ def status_classes(spark: SparkSession, root: str) -> DataFrame:
     return R.status_classes(Registration(spark, root).status)
 
 
-def registration_status_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def registration_status_report(spark: SparkSession, root: str | ConferenceFiles, out_dir: str | None = None) -> DataFrame:
     """All registration reports; returns per track the registered/unregistered title counts.
 
+    ``root`` is a folder of tables, or ``ConferenceFiles`` to run on manifests,
+    TOC documents and form CSVs as they are.
+
     The reports are written as datasets under ``out_dir`` (by default a fresh
     folder under the session's checkpoint folder): ``full_list``,
     ``type_summary``, ``registration_summary``, ``unregistered_papers``,

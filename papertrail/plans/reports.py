@@ -10,10 +10,13 @@ from papertrail.operators import estimates as E
 from papertrail.operators import followup as FU
 from papertrail.operators import identity as ID
 from papertrail.operators import matching as MA
+from papertrail.operators import readiness as RD
 from papertrail.operators import registration as R
 from papertrail.operators import validation as V
 from papertrail.plans.common import Inputs
 from papertrail.plans.registration import Registration
+from papertrail.session import work_dir
+from papertrail.sinks.datasets import run_folder, write_dataset
 from papertrail.sources import manifest as M
 from papertrail.sources import toc as TOC
 from papertrail.sources.rights import clean_rights
@@ -22,7 +25,7 @@ from papertrail.sources.rights import clean_rights
 def author_outreach_list(spark: SparkSession, root: str) -> DataFrame:
     """Papers with no registered author yet, with reminder e-mails."""
     r = Registration(spark, root)
-    return FU.author_outreach_list(r.i.papers, r.i.full_list, r.reconciled)
+    return FU.author_outreach_list(r.i.papers, r.reconciled)
 
 
 def registrant_author_match(spark: SparkSession, root: str) -> DataFrame:
@@ -113,6 +116,29 @@ def orphan_title_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
     return MA.fuzzy_title_matches(r.orphans, r.i.papers, 3)
 
 
+def publication_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each selected paper can go into the proceedings, and what still blocks it."""
+    i = Inputs(spark, root)
+    return RD.publication_readiness(i.papers, i.rights, i.forms, i.sheet)
+
+
+def registration_title_repair(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Registration of each selected paper after crediting responses with a mistyped title.
+
+    Responses whose title is equally near to several paper titles credit none;
+    they are written to a new folder ``ambiguous-<time>`` in ``out_dir`` (by
+    default under the checkpoint folder) with the papers they may mean.
+    """
+    r = Registration(spark, root)
+    path = work_dir(spark, "title-matches")
+    MA.fuzzy_title_matches(r.orphans, r.i.papers, 3).write.parquet(path)
+    matches = spark.read.parquet(path)
+    nearest = RD.nearest_titles(matches)
+    write_dataset(RD.ambiguous_responses(r.orphans, matches, nearest),
+                  run_folder(out_dir or work_dir(spark, "title-repair"), "ambiguous"))
+    return RD.registration_title_repair(r.i.papers, r.i.forms, r.orphans, nearest)
+
+
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct author e-mails per conference."""
     return E.approx_distinct_authors(Inputs(spark, root).authors)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrail.sinks.datasets import run_folder
@@ -47,6 +47,12 @@ def write_proceedings(rows: DataFrame, path: str) -> str:
     return folder
 
 
+def read_proceedings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole text of every track's file that ``write_proceedings`` wrote to a folder."""
+    files = spark.read.schema("value string, conference_id long, tag string").text(folder, wholetext=True)
+    return files.select("conference_id", "tag", F.col("value").alias("content"))
+
+
 def proceedings_lines(rows: DataFrame) -> DataFrame:
     """The CSV line of each row as text, keyed by track and position."""
     return rows.select("conference_id", "tag", "paper_pos", proceedings_line().alias("line"))

@@ -6,12 +6,13 @@
 * track manifests: text files of ``<tag> <path>`` lines.
 
 Each reader returns the same columns as the corresponding table, so every job
-runs unchanged on either.
+runs unchanged on either. A path may name the files of many conferences at
+once; the conference is then taken from each file's path (``conference_of_path``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +38,17 @@ RIGHTS_CSV_HEADER = [
 # The registration form's columns bind by position.
 FORM_CSV_COLUMNS = ["submitted_at", "username", "form_paper_id", "title", "form_type", "registrant"]
 
+REQUIRED_RIGHTS_HEADS = ["Title", "Rights Granted", "DOI"]
+MAX_CSV_COLUMNS = 64
+
 CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 
 
+def conference_of_path(pattern: str) -> Column:
+    """Conference id in a file's path: the first group of a pattern such as ``/c([0-9]+)/``."""
+    return F.regexp_extract("_metadata.file_path", pattern, 1)
+
+
 def read_toc_xml(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Papers of TOC XML files: file path, paper fields and the last authors block.
 
@@ -56,7 +65,7 @@ def read_toc_xml(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
-def read_toc_documents(spark: SparkSession, root: str, pattern: str, conference_id: int) -> DataFrame:
+def read_toc_documents(spark: SparkSession, root: str, pattern: str, conference_id: int | Column) -> DataFrame:
     """TOC XML files under ``root`` as a ``toc_files`` table.
 
     ``file_path`` is relative to ``root``, as manifests name it; a later change
@@ -65,29 +74,46 @@ def read_toc_documents(spark: SparkSession, root: str, pattern: str, conference_
     root = root.rstrip("/")
     docs = spark.read.text(f"{root}/{pattern}", wholetext=True).select("value", "_metadata")
     path = F.substring_index(F.col("_metadata.file_path"), root + "/", -1)
+    conference = F.lit(conference_id).cast("long")
     return docs.select(
-        F.xxhash64(F.lit(conference_id), path).alias("export_id"), F.lit(conference_id).cast("long").alias("conference_id"),
+        F.xxhash64(conference, path).alias("export_id"), conference.alias("conference_id"),
         path.alias("file_path"), F.col("_metadata.file_modification_time").alias("exported_at"), F.col("value").alias("xml"))
 
 
-def read_rights_csv(spark: SparkSession, path: str, conference_id: int, exported_at: str | None = None) -> DataFrame:
-    """The rights export as a ``rights_records`` table (all cells as strings).
+def read_rights_csv(
+    spark: SparkSession, path: str, conference_id: int | Column, exported_at: str | None = None
+) -> DataFrame:
+    """Rights exports as a ``rights_records`` table (all cells as strings).
 
-    Columns are found by their header, in any order; one that the file lacks is null.
+    ``path`` may name the files of many conferences. Each file's columns are
+    found by its own header, in any order; one that it lacks is null. A file
+    without a title, rights or DOI column is an error when the rows are read.
     """
-    df = spark.read.options(**CSV_READ).csv(path)
-    held = {c.strip().lstrip("\ufeff"): c for c in df.columns}
-    cells = {name: F.col(f"`{held[head]}`") if head in held else F.lit(None).cast("string") for head, name in RIGHTS_CSV_HEADER}
-    df = df.select(*(cell.alias(name) for name, cell in cells.items()), "_metadata")
+    names = [f"c{k}" for k in range(MAX_CSV_COLUMNS)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
+    rows = spark.read.options(**{**CSV_READ, "header": "false"}).schema(schema).csv(path)
+    rows = rows.select(F.array(*names).alias("cells"), F.monotonically_increasing_id().alias("place"), "_metadata")
+    file = F.col("_metadata.file_path")
+    headers = rows.groupBy(file.alias("file")).agg(F.min_by("cells", "place").alias("header"))
+    heads = F.transform("header", lambda x: F.trim(F.ltrim(x, F.lit("\ufeff"))))
+    missing = F.array_except(F.array(*map(F.lit, REQUIRED_RIGHTS_HEADS)), heads)
+    refused = F.raise_error(F.concat(F.lit("no column "), F.array_join(missing, ", "), F.lit(" in "), F.col("file")))
+    headers = headers.withColumn("heads", F.when(F.size(missing) == 0, heads).otherwise(refused.cast("array<string>")))
+    df = rows.join(headers, file == F.col("file")).where(~F.col("cells").eqNullSafe(F.col("header")))
+
+    def cell(head: str) -> Column:
+        return F.get("cells", (F.array_position("heads", F.lit(head)) - 1).cast("int"))
+
+    when = F.lit(exported_at).cast("timestamp") if exported_at else F.col("_metadata.file_modification_time")
     return df.select(
-        F.col("contact_no").try_cast("long").alias("contact_no"),
+        cell("Contact No.").try_cast("long").alias("contact_no"),
         F.lit(conference_id).cast("long").alias("conference_id"),
-        (F.lit(exported_at).cast("timestamp") if exported_at else F.col("_metadata.file_modification_time")).alias("exported_at"),
-        *[name for _, name in RIGHTS_CSV_HEADER if name != "contact_no"],
+        when.alias("exported_at"),
+        *[cell(head).alias(name) for head, name in RIGHTS_CSV_HEADER if name != "contact_no"],
     )
 
 
-def read_form_csv(spark: SparkSession, path: str, conference_id: int) -> DataFrame:
+def read_form_csv(spark: SparkSession, path: str, conference_id: int | Column) -> DataFrame:
     """The registration form export as a ``registration_forms`` table; columns bind by position."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in FORM_CSV_COLUMNS])
     df = spark.read.options(**CSV_READ).schema(schema).csv(path)
@@ -98,15 +124,46 @@ def read_form_csv(spark: SparkSession, path: str, conference_id: int) -> DataFra
     )
 
 
-def read_manifest_files(spark: SparkSession, path: str, conference_id: int) -> DataFrame:
+def read_manifest_files(spark: SparkSession, path: str, conference_id: int | Column) -> DataFrame:
     """Manifest text files as ``track_manifests`` rows (line order kept by line number)."""
-    text = spark.read.text(path, wholetext=True).select(F.col("value"), F.col("_metadata.file_path").alias("_f"))
+    text = spark.read.text(path, wholetext=True).select(
+        F.col("value"), F.col("_metadata.file_path").alias("_f"), F.lit(conference_id).cast("long").alias("conference_id"))
     # A final line end closes the last line; it does not start an empty one.
     body = F.regexp_replace("value", r"\n\z", "")
-    lines = text.select("_f", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+    lines = text.select("_f", "conference_id", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return lines.select(
         F.xxhash64("_f", "pos").alias("line_id"),
-        F.lit(conference_id).cast("long").alias("conference_id"),
+        "conference_id",
         (F.col("pos") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+class ConferenceFiles:
+    """Tables read from a folder of files, one subfolder ``c<conference_id>`` per conference.
+
+    A subfolder holds ``manifest.txt``, ``form.csv`` and ``rights.csv``, as far
+    as the job needs them. TOC documents lie where manifests name them, relative
+    to the folder, as ``toc/c<conference_id>/<name>.xml``.
+    """
+
+    CONFERENCE = r"/c([0-9]+)/[^/]+$"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    @property
+    def track_manifests(self) -> DataFrame:
+        return read_manifest_files(self.spark, f"{self.folder}/c*/manifest.txt", conference_of_path(self.CONFERENCE))
+
+    @property
+    def toc_files(self) -> DataFrame:
+        return read_toc_documents(self.spark, self.folder, "toc/c*/*.xml", conference_of_path(self.CONFERENCE))
+
+    @property
+    def registration_forms(self) -> DataFrame:
+        return read_form_csv(self.spark, f"{self.folder}/c*/form.csv", conference_of_path(self.CONFERENCE))
+
+    @property
+    def rights_records(self) -> DataFrame:
+        return read_rights_csv(self.spark, f"{self.folder}/c*/rights.csv", conference_of_path(self.CONFERENCE))

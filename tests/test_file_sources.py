@@ -3,10 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from papertrail.sources.files import (
-    RIGHTS_CSV_HEADER, read_form_csv, read_manifest_files, read_rights_csv, read_toc_xml,
+    RIGHTS_CSV_HEADER, conference_of_path, read_form_csv, read_manifest_files, read_rights_csv, read_toc_xml,
 )
 from papertrail.sources.manifest import scan_manifest
 from papertrail.sources.rights import clean_rights
@@ -71,3 +72,25 @@ def test_manifest_text_file(spark):
         f.write("main toc/a.xml\r\n\n poster\ttoc/b.xml\nmain toc/c.xml\n")
     got = {(r.tag, r.path) for r in scan_manifest(read_manifest_files(spark, path, 7)).collect()}
     assert got == {("main", "toc/c.xml"), ("poster", "toc/b.xml")}
+
+
+def test_rights_csv_without_a_needed_column_is_refused(spark):
+    # Invented rights rows for the test.
+    out = tempfile.mkdtemp(prefix="rights-csv-")
+    with open(os.path.join(out, "rights.csv"), "w", encoding="utf-8") as f:
+        f.write("Contact No.,Title,DOI\n1,Grid Storage,\n")
+    with pytest.raises(Exception, match="no column Rights Granted"):
+        read_rights_csv(spark, out, 1).collect()
+
+
+def test_rights_csvs_bind_by_their_own_headers(spark):
+    # Invented rights rows for the test.
+    out = tempfile.mkdtemp(prefix="rights-csv-")
+    texts = {1: 'Title,DOI,Rights Granted,Contact No.\n"Grid ""A"", \\B\n",d1,Full pdf,5\n', 2: "DOI,Contact No.,Rights Granted,Title\nd2,6,,Wind\n"}
+    for conference, text in texts.items():
+        os.makedirs(os.path.join(out, f"c{conference}"))
+        with open(os.path.join(out, f"c{conference}", "rights.csv"), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = read_rights_csv(spark, f"{out}/c*/rights.csv", conference_of_path("/c([0-9]+)/[^/]+$")).collect()
+    got = {(r.conference_id, r.contact_no, r.title, r.doi, r.rights_granted, r.author) for r in rows}
+    assert got == {(1, 5, 'Grid "A", \\B\n', "d1", "Full pdf", None), (2, 6, "Wind", "d2", None, None)}
