@@ -60,7 +60,10 @@ def stream_orphan_alerts(spark: SparkSession, root: str, base: str | None = None
     """One alert per distinct response whose title matches no selected paper."""
     base = base or work_dir(spark, "orphan-alerts")
     out, ckpt = RS.job_folders(base)
-    papers = Inputs(spark, root).papers.select("conference_id", "paper_title")
+    # Written once, so that micro-batches do not parse the exports again.
+    titles = work_dir(spark, "selected-titles")
+    Inputs(spark, root).papers.select("conference_id", "paper_title").distinct().write.parquet(titles)
+    papers = spark.read.parquet(titles)
     RS.orphan_alerts(spark, stream_source(root, "registration_forms"), papers, out, ckpt)
     return spark.read.parquet(out)
 

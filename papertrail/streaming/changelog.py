@@ -17,23 +17,31 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"batch_id={batch_id}")
+
+
 def batch_writer(path: str):
     """``foreachBatch`` function writing each batch's changed rows to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
     return write
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current row per key: the one written by the latest batch."""
+def read_current(
+    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], before: int | None = None
+) -> DataFrame:
+    """The current row per key: the one written by the latest batch, or by the latest one before a batch."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
         changes = spark.read.schema(full).parquet(path)
     except AnalysisException:
         # No batch has written yet: the table is empty.
         return spark.createDataFrame([], schema)
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
     values = [f.name for f in schema.fields if f.name not in keys]
     return (
         changes.groupBy(*keys)

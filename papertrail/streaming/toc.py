@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from papertrail.schemas import TOC_FILES
-from papertrail.sources.toc import explode_papers, parse_documents, with_track
-from papertrail.streaming.changelog import batch_writer, read_current, run_to_end
+from papertrail.sources.toc import explode_papers, parse_documents, spread_documents, with_track
+from papertrail.streaming.changelog import batch_path, batch_writer, read_current, run_to_end
 
 CURRENT_COLUMNS = [
     "conference_id", "tag", "export_id", "paper_pos", "paper_type", "paper_title", "event_tracking_number", "authors",
 ]
 
-
 HEAD_SCHEMA = T.StructType([
     T.StructField("conference_id", T.LongType()),
     T.StructField("tag", T.StringType()),
+    T.StructField("exported_at", T.TimestampType()),
     T.StructField("export_id", T.LongType()),
 ])
+TRACK = ["conference_id", "tag"]
 
 
 def heads_path(table: str) -> str:
@@ -32,19 +33,27 @@ def _replace_tracks(path: str):
     record_heads = batch_writer(heads_path(path))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        heads = batch.where(F.col("head").isNotNull()).select(
-            "conference_id", "tag", F.col("head.export_id").alias("export_id"),
-            F.lit(True).alias("well_formed"), F.col("head.papers").alias("papers"),
-        ).persist()
-        record_heads(heads.select("conference_id", "tag", "export_id"), batch_id)
-        rows = explode_papers(heads, ["conference_id", "tag", "export_id"])
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("conference_id", "tag")
-            .parquet(path)
-        )
-        heads.unpersist()
+        spark = batch.sparkSession
+        docs = spread_documents(batch.select(*HEAD_SCHEMA.names, "xml"))
+        parsed = parse_documents(docs).where("well_formed").persist()
+        try:
+            newest = F.max(F.struct("exported_at", "export_id"))
+            heads = parsed.groupBy(*TRACK).agg(newest.alias("new"))
+            # A replayed batch is compared with the batches before it, as at first.
+            held = read_current(spark, heads_path(path), HEAD_SCHEMA, TRACK, before=batch_id)
+            held = held.select(*TRACK, F.struct("exported_at", "export_id").alias("held"))
+            newer = heads.join(held, TRACK, "left").where(F.col("held").isNull() | (F.col("new") > F.col("held")))
+            record_heads(newer.select(*TRACK, "new.*"), batch_id)
+            current = spark.read.schema(HEAD_SCHEMA).parquet(batch_path(heads_path(path), batch_id))
+            rows = explode_papers(parsed.join(current, HEAD_SCHEMA.names, "left_semi"), [*TRACK, "export_id"])
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*TRACK)
+                .parquet(path)
+            )
+        finally:
+            parsed.unpersist()
 
     return write
 
@@ -52,21 +61,17 @@ def _replace_tracks(path: str):
 def current_papers(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger=None):
     """Maintain the papers of each track's newest well-formed export.
 
-    The stream keeps, per track, the newest well-formed export seen so far
-    (greatest exported_at, then export_id); malformed exports never win. Each
-    micro-batch rewrites only the tracks whose newest export changed (dynamic
-    partition overwrite), so older exports' rows disappear and an export
-    older than the one held changes nothing.
+    The newest export has the greatest exported_at, then export_id; malformed
+    exports never win. Only the id and time of each track's newest export are
+    kept between micro-batches. A micro-batch rewrites the tracks whose newest
+    export changed (dynamic partition overwrite), so older exports' rows
+    disappear and an export older than the one held changes nothing.
     """
     reader = spark.readStream.schema(TOC_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = parse_documents(with_track(reader.parquet(source)).where(F.col("tag").isNotNull()))
-    ordering = F.when(F.col("papers").isNotNull(), F.struct("exported_at", "export_id"))
-    heads = parsed.groupBy("conference_id", "tag").agg(
-        F.max_by(F.struct("export_id", "exported_at", "papers"), ordering).alias("head")
-    )
-    run_to_end(heads.writeStream.outputMode("update").foreachBatch(_replace_tracks(table)), checkpoint)
+    exports = with_track(reader.parquet(source)).where(F.col("tag").isNotNull())
+    run_to_end(exports.writeStream.foreachBatch(_replace_tracks(table)), checkpoint)
 
 
 def read_current_papers(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

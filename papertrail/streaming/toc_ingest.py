@@ -1,8 +1,7 @@
 """Incremental ingest of TOC exports into the papers table, with a quarantine.
 
 Exports are read as a stream with the declared schema. Each micro-batch
-parses its documents once (``from_xml``), drops exports whose id is already in
-the papers table or the quarantine (an export delivered again in a new file),
+parses its documents once (``from_xml``), drops exports that were ingested before (an export delivered again in a new file),
 writes the papers of well-formed documents, and sets malformed documents aside
 with the parse error. Both outputs go to a folder per batch id that a replayed
 batch overwrites, and the checkpoint records finished batches, so a stop at
@@ -62,19 +61,11 @@ def xml_parse_error(xml: pd.Series) -> pd.Series:
 
 def _ingested_ids(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
     """Exports that other batches have ingested; a replayed batch writes its own anew."""
-    ids = []
-    for name, schema in (("papers", PAPERS_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
-        try:
-            written = spark.read.schema(schema).parquet(os.path.join(base, name))
-            ids.append(written.where(F.col("batch_id") != batch_id).select("export_id"))
-        except AnalysisException:
-            continue
-    if not ids:
+    try:
+        written = spark.read.schema("export_id long, batch_id long").parquet(os.path.join(base, "ingested"))
+    except AnalysisException:
         return spark.createDataFrame([], "export_id long")
-    out = ids[0]
-    for more in ids[1:]:
-        out = out.unionByName(more)
-    return out.distinct()
+    return written.where(F.col("batch_id") != batch_id).select("export_id")
 
 
 def _ingest_batch(base: str):
@@ -89,6 +80,8 @@ def _ingest_batch(base: str):
             bad = parsed.where(~F.col("well_formed")).select("export_id").join(new, "export_id")
             quarantine = bad.select("export_id", "conference_id", "file_path", xml_parse_error("xml").alias("error"))
             quarantine.write.mode("overwrite").parquet(os.path.join(base, "quarantine", f"batch_id={batch_id}"))
+            # Later batches look up ids here, not in the papers.
+            parsed.select("export_id").write.mode("overwrite").parquet(os.path.join(base, "ingested", f"batch_id={batch_id}"))
         finally:
             parsed.unpersist()
 

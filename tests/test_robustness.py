@@ -85,7 +85,7 @@ def test_files_give_the_tables_the_jobs_read(spark):
     with open(os.path.join(root, "toc", "main.xml"), "w", encoding="utf-8") as f:
         f.write(ROOT.format(PAPER.format("Grid\n Storage")))
     with open(os.path.join(root, "rights.csv"), "w", encoding="utf-8") as f:
-        f.write("Author,Title,Contact No.\nAda Lune,Grid Storage,5\n")
+        f.write("Author,DOI,Title,Rights Granted,Contact No.\nAda Lune,,Grid Storage,,5\n")
     docs = read_toc_documents(spark, root, "toc/*.xml", 7)
     assert docs.columns == [c.split()[0] for c in TOC.split(", ")]
     assert [(r.paper_pos, r.paper_title) for r in toc_papers(docs).collect()] == [(1, "Grid\n Storage")]
