@@ -109,17 +109,20 @@ class LanguageModel:
 
 
 def sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` texts of each language, chosen by a hash of the text."""
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)}
+    """At most ``per_language`` different texts of each language, chosen by a hash of the text."""
+    labelled = labelled.withColumn("draw", F.xxhash64("text"))
+    different = labelled.groupBy("lang").agg(F.count_distinct("draw").alias("n"))
+    counts = {r["lang"]: r["n"] for r in different.take(MAX_LANGUAGES + 1)}
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} different language labels")
     if not counts:
-        return labelled
-    # A hash range that holds about twice the rows wanted keeps the sort below small.
+        return labelled.select("text", "lang")
+    # A hash range that holds about twice the texts wanted keeps the sort below small.
     parts = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, (2 * per_language + 50) / n))))
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    drawn = drawn.where(F.pmod("draw", F.lit(1 << 20)) < parts[F.col("lang")] * (1 << 20))
-    order = Window.partitionBy("lang").orderBy("draw", "text")
+    drawn = labelled.where(F.pmod("draw", F.lit(1 << 20)) < parts[F.col("lang")] * (1 << 20))
+    # All copies of a text share its hash; one of them stays.
+    drawn = drawn.groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy("draw")
     return drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("text", "lang")
 
 
@@ -139,7 +142,7 @@ def fit_languages(
 ) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of labelled rows; None if no row has both and a letter.
 
-    At most ``per_language`` texts of a language are used.
+    At most ``per_language`` different texts of a language are used.
     """
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
