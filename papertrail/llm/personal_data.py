@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_left
+from bisect import bisect_right
 
 from pyspark.sql import DataFrame
 
@@ -127,7 +127,7 @@ def normalised(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def find(text: bytes | None) -> tuple[list[dict], list[dict]]:
-    """Plain identifiers, and disguised ones that overlap none of them."""
+    """Plain identifiers, and disguised ones that reach beyond each of them."""
     text = text or b""
     source = text.decode()
     found = plain(source, len(text.translate(None, NO_DIGITS)))
@@ -137,8 +137,9 @@ def find(text: bytes | None) -> tuple[list[dict], list[dict]]:
         taken, reach = reaches((start, end) for _, start, end in found)
         for kind, start, end in plain(copy, len(copy)) if copy != source else []:
             span = starts[start], ends[end - 1]
-            before = bisect_left(taken, span[1])
-            if not before or reach[before - 1] <= span[0]:
+            # A plain identifier may be only a fragment of a disguised one.
+            before = bisect_right(taken, span[0])
+            if not before or reach[before - 1] < span[1]:
                 hidden.append((kind, *span))
 
     def order(spans):
