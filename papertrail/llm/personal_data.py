@@ -34,6 +34,8 @@ SAME = dict(zip(*LOOKALIKES, strict=True)) | {chr(c + 0xFEE0): chr(c) for c in r
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
           "seven": "7", "eight": "8", "nine": "9", "plus": "+"}
 SPELLED = "|".join(DIGITS)
+# Within an address, fewer spelled digits in a row are words.
+ADDRESS_DIGITS = 7
 
 # Outer white space is taken from its first character on, so a long run is read once.
 DISGUISE = re.compile(
@@ -43,7 +45,8 @@ DISGUISE = re.compile(
     # Bare words count only as a whole address: name at host dot domain.
     r"|(?P<bare>(?<=[A-Za-z0-9])\s+(?:at|AT)\s+(?=[A-Za-z0-9-]+(?:\s+(?:dot|DOT)\s+[A-Za-z0-9-]+)+))"
     r"|(?P<stop>(?<=[A-Za-z0-9])\s+(?:dot|DOT)\s+(?=[A-Za-z0-9]))"
-    rf"|(?P<digits>(?i:\b(?:{SPELLED})(?:[\s,-]+(?:{SPELLED})){{6,}}\b))"
+    # A sign before numerals belongs to them: plus 44.
+    rf"|(?P<digits>(?i:\b(?:{SPELLED})(?:[\s,-]+(?:{SPELLED}))*\b(?:(?<=plus)\s+(?=[0-9]))?))"
 )
 # What is left of a text when all but its digits, or all but the first bytes of look-alikes, is deleted.
 NO_DIGITS = bytes(c for c in range(256) if not 48 <= c <= 57)
@@ -53,13 +56,14 @@ SPELLED_WORDS = [f" {w} ".encode() for w in DIGITS]
 BRACKETED = re.compile(rb"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]", re.IGNORECASE)
 
 
-def may_be_disguised(text: bytes) -> bool:
-    """Cheap signs without which no disguise is present."""
+def may_be_disguised(text: bytes, digits: int) -> bool:
+    """Cheap signs without which no disguise is present in a text with so many numerals."""
     if text.translate(None, NO_LOOKALIKES) or BRACKETED.search(text):
         return True
     letters = b" " + text.translate(LETTERS_ONLY) + b" "
     # Neighbours share a space, so at least every second word of a spelled number is counted.
-    return b" dot " in letters or sum(map(letters.count, SPELLED_WORDS)) >= 4
+    spelled = sum(map(letters.count, SPELLED_WORDS))
+    return b" dot " in letters or spelled > 0 and 2 * spelled + digits >= 4
 
 
 def luhn(digits: str) -> bool:
@@ -85,9 +89,9 @@ def emails(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def plain(text: str, digits: int) -> list[tuple[str, int, int]]:
-    """Identifiers in a text with so many digits: kind, start and end in characters."""
-    out = emails(text) if "@" in text else []
+def numbers(text: str, digits: int) -> list[tuple[str, int, int]]:
+    """IP addresses, cards and phone numbers in a text with so many digits: kind, start and end in characters."""
+    out = []
     if digits >= 4:
         out += [("ip", *m.span()) for m in IP.finditer(text) if all(_byte(g) for g in m.groups())]
     for m in CARD.finditer(text) if digits >= 12 else ():
@@ -104,8 +108,11 @@ def _byte(digits: str) -> bool:
     return len(digits := digits.lstrip("0")) < 4 and int(digits or 0) <= 255
 
 
-def normalised(text: str) -> tuple[str, list[int], list[int]]:
-    """The text without disguises, and the source start and end of each of its characters."""
+def normalised(text: str, spelled: int) -> tuple[str, list[int], list[int]]:
+    """The text without disguises, and the source start and end of each of its characters.
+
+    Spelled digits are replaced where at least ``spelled`` of them stand in a row.
+    """
     out, starts, ends, done = [], [], [], 0
 
     def copy(piece: str, start: int, end: int, each: bool) -> None:
@@ -114,9 +121,12 @@ def normalised(text: str) -> tuple[str, list[int], list[int]]:
         ends.extend(range(start + 1, end + 1) if each else [end] * len(piece))
 
     for m in DISGUISE.finditer(text):
+        row = re.finditer(SPELLED, m[0], re.IGNORECASE) if m.lastgroup == "digits" else ()
+        if row and len(row := list(row)) < spelled:
+            continue
         copy(text[done : m.start()], done, m.start(), True)
-        if m.lastgroup == "digits":
-            for word in re.finditer(SPELLED, m[0], re.IGNORECASE):
+        if row:
+            for word in row:
                 copy(DIGITS[word[0].lower()], m.start() + word.start(), m.start() + word.end(), False)
         else:
             piece = SAME[m[0]] if m.lastgroup == "same" else "@" if m.lastgroup in ("at", "bare") else "."
@@ -130,12 +140,15 @@ def find(text: bytes | None) -> tuple[list[dict], list[dict]]:
     """Plain identifiers, and disguised ones that reach beyond each of them."""
     text = text or b""
     source = text.decode()
-    found = plain(source, len(text.translate(None, NO_DIGITS)))
+    digits = len(text.translate(None, NO_DIGITS))
+    found = emails(source) + numbers(source, digits)
     hidden = []
-    if may_be_disguised(text):
-        copy, starts, ends = normalised(source)
+    if may_be_disguised(text, digits):
         taken, reach = reaches((start, end) for _, start, end in found)
-        for kind, start, end in plain(copy, len(copy)) if copy != source else []:
+        # Short rows of spelled digits count in numbers only: "one two@example.org" is the address of two.
+        address, number = normalised(source, ADDRESS_DIGITS), normalised(source, 1)
+        hits = [(address, hit) for hit in emails(address[0])] + [(number, hit) for hit in numbers(number[0], len(number[0]))]
+        for (_, starts, ends), (kind, start, end) in hits:
             span = starts[start], ends[end - 1]
             # A plain identifier may be only a fragment of a disguised one.
             before = bisect_right(taken, span[0])
