@@ -21,7 +21,6 @@ BLOCK = "=block"
 MIN_SUPPORT = 0.01
 MIN_ROWS = 20
 MIN_CONFIDENCE = 0.8
-MINED_TOKENS = 12
 
 
 def lower_ascii(text: Column) -> Column:
@@ -65,27 +64,36 @@ def mine_rules(
 
     ``labelled`` has ``url`` and a boolean ``blocked``; rows with a null are
     skipped. A combination needs ``min_rows`` rows and ``min_support`` of all.
-    Mining looks at the first ``MINED_TOKENS`` tokens of a URL, which bounds
-    the combinations; matching looks at all tokens.
+    Tokens that occur in the same rows only are mined as one, joined by ``/``,
+    so a long path that many URLs share adds no combinations; any of them fits.
     """
-    tokens = F.slice(url_tokens(F.col("url")), 1, MINED_TOKENS)
     rows = labelled.where(F.col("url").isNotNull() & F.col("blocked").isNotNull())
-    items = F.when(F.col("blocked"), F.concat(tokens, F.array(F.lit(BLOCK)))).otherwise(tokens)
-    rows = written(spark, rows.select(items.alias("items")), "url-tokens")
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), url_tokens(F.col("url")).alias("tokens"), "blocked")
+    rows = written(spark, rows, "url-tokens")
     n = rows.count()
     if n < min_rows:
         return spark.createDataFrame([], "tokens array<string>, confidence double")
-    growth = FPGrowth(itemsCol="items", minSupport=max(min_support, min_rows / n), minConfidence=min_confidence)
+    support = max(min_support, min_rows / n)
+    # Rarer tokens are in no combination.
+    seen = rows.select(F.explode("tokens").alias("token"), F.xxhash64("row").alias("row")).groupBy("token")
+    seen = seen.agg(F.count("*").alias("n"), F.bit_xor("row").alias("rows")).where(F.col("n") >= int(support * n))
+    same = seen.groupBy("n", "rows").agg(F.array_sort(F.collect_list("token")).alias("all"))
+    names = same.agg(F.map_from_entries(F.collect_list(F.struct(F.col("all")[0], F.array_join("all", "/")))).alias("names"))
+    tokens = F.array_compact(F.transform("tokens", lambda x: F.try_element_at("names", x)))
+    items = F.when(F.col("blocked"), F.concat(tokens, F.array(F.lit(BLOCK)))).otherwise(tokens)
+    rows = written(spark, rows.crossJoin(F.broadcast(names)).select(items.alias("items")), "url-items")
+    growth = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence)
     mined = growth.fit(rows).associationRules.where((F.col("consequent")[0] == BLOCK) & (F.col("lift") > 1))
     return written(spark, mined.select(F.col("antecedent").alias("tokens"), "confidence"), "url-rules")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Distinct URLs that hold all tokens of a rule, with the highest confidence: ``url, confidence``."""
-    index = rules.select(F.array_max("tokens").alias("token"), F.col("tokens").alias("needed"), "confidence")
+    index = rules.select(F.transform("tokens", lambda x: F.split(x, "/")).alias("needed"), "confidence")
+    index = index.withColumn("token", F.explode(F.col("needed")[0]))
     found = urls.select("url").distinct().withColumn("tokens", url_tokens(F.col("url")))
     found = found.withColumn("token", F.explode("tokens")).join(index, "token")
-    found = found.where(F.size(F.array_except("needed", "tokens")) == 0)
+    found = found.where(F.forall("needed", lambda x: F.arrays_overlap(x, F.col("tokens"))))
     return found.groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 
