@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from papertrail.llm import (
     decontamination,
+    exact_duplicates,
     language,
     licenses,
     lm_score,
@@ -115,6 +116,12 @@ def near_duplicates_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(spark, read_table(spark, tables, "documents"))
 
 
+def copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which of the documents with the same text stays, white space aside."""
+    copies = exact_duplicates.mark_copies(spark, read_table(spark, tables, "documents"))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts of plain identifiers, and all spans with disguised ones."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
