@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from papertrail.llm.texts import written
 
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
+LETTERS = "[A-Za-zÀ-ÿ]"
 MIN_LENGTH, MIN_COUNT = 5, 3
 # A form is at least this many times as frequent as its variant.
 DOMINANCE = 2
@@ -32,6 +32,8 @@ def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
     Words are the longest runs of Latin letters, with A-Z in lower case. Shorter and rarer ones are left out.
     """
 
+    runs = re.compile(f"{LETTERS}{{{min_length},}}")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def table() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
@@ -40,7 +42,7 @@ def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
         for batch in batches:
             for text in batch.column(0).cast(pa.large_binary()):
                 if text.is_valid:
-                    found.update(w for w in LETTERS.findall(text.as_py().lower().decode()) if len(w) >= min_length)
+                    found.update(runs.findall(text.as_py().lower().decode()))
                 if len(found) >= FLUSH_WORDS:
                     yield table()
                     found.clear()
