@@ -37,6 +37,20 @@ def select_tracks(manifest_tracks: DataFrame, toc_files: DataFrame) -> DataFrame
     return explode_papers(parse_tracks(manifest_tracks, toc_files), ["conference_id", "tag", "export_id"])
 
 
+def tracks_of_exports(manifest_tracks: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Papers of every manifest track, from exports that are parsed already."""
+    chosen = manifest_tracks.select("conference_id", "tag", F.col("path").alias("file_path"))
+    return explode_papers(parsed.join(chosen, ["conference_id", "file_path"]), ["conference_id", "tag", "export_id"])
+
+
+def tracks_of_papers(manifest_tracks: DataFrame, toc_files: DataFrame, papers: DataFrame) -> DataFrame:
+    """Papers of every manifest track, from a table of the papers of all exports. Documents are not read."""
+    chosen = manifest_tracks.select("conference_id", "tag", F.col("path").alias("file_path"))
+    exports = toc_files.select("export_id", "conference_id", "file_path").join(chosen, ["conference_id", "file_path"])
+    rows = papers.drop("conference_id").join(exports.drop("file_path"), "export_id")
+    return rows.select("conference_id", "tag", "export_id", "paper_pos", "paper_type", "paper_title", "event_tracking_number", "authors")
+
+
 def scan_tracks(track_manifests: DataFrame, toc_files: DataFrame) -> DataFrame:
     return select_tracks(scan_manifest(track_manifests), toc_files)
 

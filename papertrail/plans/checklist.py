@@ -76,7 +76,7 @@ def checklist_left(spark: SparkSession, root: str) -> DataFrame:
 
 def checklist_right(spark: SparkSession, root: str) -> DataFrame:
     """Checklist keeping every main-track paper."""
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, reuse_papers=True)
     return C.checklist(i.rights, i.papers_with_ids, "right")
 
 
@@ -87,7 +87,7 @@ def checklist_outer(spark: SparkSession, root: str, out_dir: str | None = None)
     a new folder ``guard_failures-<time>`` in ``out_dir`` (by default under the checkpoint folder), and
     one warning names how many there are and where they were written.
     """
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, reuse_papers=True)
     failures = C.failed_guard(i.rights, i.papers_with_ids)
     path = run_folder(out_dir or work_dir(spark, "checklist-outer"), "guard_failures")
     failures.write.parquet(path)

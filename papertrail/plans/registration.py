@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from papertrail.operators import papers as P
 from papertrail.operators import registration as R
 from papertrail.plans.common import Inputs
 from papertrail.session import work_dir
@@ -17,7 +18,7 @@ class Registration:
     """The registration reports of one table folder, reconciled once."""
 
     def __init__(self, spark: SparkSession, root: str | ConferenceFiles, inputs: Inputs | None = None):
-        self.i = inputs or Inputs(spark, root)
+        self.i = inputs or Inputs(spark, root, reuse_papers=True)
         self.reconciled = R.reconcile(self.i.full_list, self.i.forms)
         self.status = R.track_status(self.reconciled)
         self.orphans = R.orphan_registrations(self.reconciled)
@@ -71,16 +72,14 @@ def registration_status_report(spark: SparkSession, root: str | ConferenceFiles,
     ``type_summary``, ``registration_summary``, ``unregistered_papers``,
     ``orphan_registrations``, ``reconciliation`` and ``track_status``
     (partitioned by conference and tag). An ``out_dir`` that already holds them
-    is an error. The reconciliation and the track
+    is an error. Documents are parsed once. The reconciliation and the track
     status are computed once and persisted for the writes.
     """
-    from papertrail.operators import papers as P
-
     if out_dir is None:
         out_dir = work_dir(spark, "registration-report")
     r = Registration(spark, root)
-    # Papers and the reconciliation feed every dataset below: keep them for the run.
-    papers = r.i.papers.persist()
+    papers = r.i.papers
+    # The reconciliation feeds most datasets below: keep it for the run.
     reconciled = r.reconciled.persist()
     status = R.track_status(reconciled).persist()
     try:
@@ -100,5 +99,4 @@ def registration_status_report(spark: SparkSession, root: str | ConferenceFiles,
     finally:
         status.unpersist()
         reconciled.unpersist()
-        papers.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "status_report"))

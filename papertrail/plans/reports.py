@@ -15,7 +15,7 @@ from papertrail.operators import registration as R
 from papertrail.operators import validation as V
 from papertrail.plans.common import Inputs
 from papertrail.plans.registration import Registration
-from papertrail.session import work_dir
+from papertrail.session import work_dir, written_once
 from papertrail.sinks.datasets import run_folder, write_dataset
 from papertrail.sources import manifest as M
 from papertrail.sources import toc as TOC
@@ -59,7 +59,7 @@ def registration_progress_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def paper_record_validation(spark: SparkSession, root: str) -> DataFrame:
     """Rule violations of selected papers."""
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, reuse_papers=True)
     return V.paper_record_validation(i.papers, i.papers_with_ids)
 
 
@@ -85,8 +85,8 @@ def toc_export_diff(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     toc = i.t.toc_files
     exports = V.export_tracks(toc).select("export_id", "tag", "exported_at")
-    titles = TOC.export_titles(toc).distinct().join(exports, "export_id")
-    return V.toc_export_diff(titles)
+    titles = written_once(spark, TOC.export_titles(toc).distinct(), "export-titles")
+    return V.toc_export_diff(titles.join(exports, "export_id"))
 
 
 def rights_delivery_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -161,8 +161,10 @@ def _count_by_conf(df: DataFrame, name: str) -> DataFrame:
 
 def conference_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """One overview row per conference across papers, rights, registration and review."""
-    r = Registration(spark, root)
-    i = r.i
+    i = Inputs(spark, root)
+    # Parses every export once; the selected papers come from there, too.
+    malformed = i.malformed_exports
+    r = Registration(spark, root, i)
     report = R.status_report(i.manifest, i.papers, r.status, r.orphans).where(F.col("tag") != R.OTHER_TAG)
     parts = [
         _count_by_conf(i.manifest, "tracks"),
@@ -175,7 +177,7 @@ def conference_dashboard(spark: SparkSession, root: str) -> DataFrame:
         _count_by_conf(C.papers_missing_rights(i.papers, i.rights), "papers_without_rights"),
         _count_by_conf(C.checklist_verdict(i.sheet).where(F.col("verdict") == "FAIL"), "failing_checks"),
         _count_by_conf(M.manifest_problems(i.t.track_manifests, i.t.toc_files), "bad_manifest_lines"),
-        _count_by_conf(TOC.file_validation(i.t.toc_files).where(~F.col("well_formed")), "malformed_exports"),
+        _count_by_conf(malformed, "malformed_exports"),
     ]
     out = i.t.conferences.select("conference_id", "acronym")
     names = []

@@ -5,13 +5,14 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from papertrail.operators import checklist as C
 from papertrail.operators import papers as P
 from papertrail.operators import registration as R
 from papertrail.schemas import CHECK_COLUMNS
-from papertrail.sinks.publisher import write_proceedings
+from papertrail.sinks.publisher import publish_proceedings, published_tracks, read_proceedings
 from papertrail.sources import manifest as M
 from papertrail.sources import toc as TOC
 from papertrail.sources.forms import scan_registration_forms
@@ -125,8 +126,8 @@ def test_full_list_and_export(spark):
     assert fl[("main", 4)].author == "" and fl[("main", 4)].email == ""
     rows = P.proceedings_rows(papers)
     out = tempfile.mkdtemp(prefix="export-")
-    out = write_proceedings(rows, out)
-    files = sorted(glob.glob(os.path.join(out, "conference_id=7", "tag=main", "part-*.txt")))
+    publish_proceedings(spark, rows, papers.select("conference_id", "tag"), out)
+    files = sorted(glob.glob(os.path.join(out, "files", "release=1-*", "conference_id=7", "tag=main", "part-*.txt")))
     data = b"".join(open(f, "rb").read() for f in files)
     lines = data.split(b"\r\n")
     assert lines[0] == '"Full Paper","Grid Storage","Ada Q. Lune:Univ A;Bo Ström:Lab B;Cy Tan:Univ A","ada@example.org","bo@example.org;cy@example.org"'.encode()
@@ -250,22 +251,67 @@ def test_report_datasets_are_written_in_order(spark, data_dir):
     assert parts
 
 
-def test_single_file_export_and_csv_checklist(spark, data_dir):
+def test_releases_write_only_what_changed(spark):
+    papers = P.select_tracks(M.scan_manifest(manifest_table(spark)), toc_table(spark))
+    rows, out = P.proceedings_rows(papers), tempfile.mkdtemp(prefix="releases-")
+    tracks = spark.createDataFrame([(7, "main"), (7, "poster"), (8, "empty")], "conference_id long, tag string")
+
+    def current():
+        return {r.tag: (r.release_no, r.content) for r in read_proceedings(spark, out).collect()}
+
+    assert read_proceedings(spark, out).count() == 0 and published_tracks(spark, out).count() == 0
+    assert publish_proceedings(spark, rows, tracks, out) == 1
+    first = current()
+    assert set(first) == {"main", "poster", "empty"} and first["empty"] == (1, "") and first["main"][1].count("\r\n") == 6
+    # The same papers again, in any order: nothing new to publish.
+    assert publish_proceedings(spark, rows.repartition(5), tracks, out) == 1 and current() == first
+    # One file changes, one is withdrawn, one stays as it was written.
+    shorter = rows.where("tag <> 'main' OR paper_pos < 3")
+    assert publish_proceedings(spark, shorter, tracks.where("tag <> 'poster'"), out) == 2
+    second = current()
+    assert set(second) == {"main", "empty"} and second["empty"] == (1, "") and second["main"][0] == 2
+    assert first["main"][1].startswith(second["main"][1]) and second["main"][1].count("\r\n") == 2
+    assert len(glob.glob(os.path.join(out, "files", "release=2-*", "*", "tag=*"))) == 1
+    assert {r.tag for r in published_tracks(spark, out, 1).collect()} == {"main", "poster", "empty"}
+
+
+def test_a_failed_release_changes_nothing(spark):
+    papers = P.select_tracks(M.scan_manifest(manifest_table(spark)), toc_table(spark))
+    rows, out = P.proceedings_rows(papers), tempfile.mkdtemp(prefix="releases-")
+    tracks = papers.select("conference_id", "tag")
+    publish_proceedings(spark, rows, tracks, out)
+    before = sorted(map(tuple, read_proceedings(spark, out).collect()))
+    title = F.when(F.col("tag") == "poster", F.raise_error(F.lit("broken"))).otherwise(F.concat("paper_title", F.lit("!")))
+    with pytest.raises(Exception, match="broken"):
+        publish_proceedings(spark, rows.withColumn("paper_title", title), tracks, out)
+    assert sorted(map(tuple, read_proceedings(spark, out).collect())) == before
+    assert publish_proceedings(spark, rows.where("tag = 'main'"), tracks, out) == 2
+
+
+def test_only_large_checklists_have_several_files(spark):
+    from papertrail.sinks.datasets import read_checklists_in_order, write_checklists
+
+    rows = spark.range(900).select(
+        (F.col("id") % 9).alias("id9"), F.when(F.col("id") % 7 > 0, F.col("id") % 50).cast("int").alias("paper_id_int"),
+        F.col("id").cast("int").alias("paper_pos"), F.col("id").alias("contact_no"))
+    rows = rows.select(F.when(F.col("id9") < 5, 1).otherwise(F.col("id9")).cast("long").alias("conference_id"), "paper_id_int", "paper_pos", "contact_no")
+    out = write_checklists(rows, tempfile.mkdtemp(prefix="checklists-"), rows_per_file=120)
+    files = {c: len(glob.glob(os.path.join(out, f"conference_id={c}", "part-*"))) for c in (1, 5, 6, 7, 8)}
+    assert files.pop(1) >= 4 and set(files.values()) == {1}
+    placed = read_checklists_in_order(spark, out, rows.schema).collect()
+    assert len({r.contact_no for r in placed}) == len(placed) == 900
+    for c in (1, 5, 6, 7, 8):
+        own = sorted((r for r in placed if r.conference_id == c), key=lambda r: r.row_no)
+        assert [r.row_no for r in own] == list(range(1, len(own) + 1))
+        keys = [(r.paper_id_int is None, r.paper_id_int or 0) for r in own]
+        assert keys == sorted(keys)
+
+
+def test_csv_checklist(spark, data_dir):
     from papertrail.plans.common import Inputs
     from papertrail.operators import checklist as CK
     from papertrail.sinks.datasets import write_checklists
 
-    papers = P.select_tracks(M.scan_manifest(manifest_table(spark)), toc_table(spark))
-    out = tempfile.mkdtemp(prefix="export1-")
-    folder = write_proceedings(P.proceedings_rows(papers), out)
-    # A later export without the track holds no file of it.
-    later = write_proceedings(P.proceedings_rows(papers).where("tag <> 'main'"), out)
-    assert later > folder and not glob.glob(os.path.join(later, "conference_id=7", "tag=main"))
-    out = folder
-    files = glob.glob(os.path.join(out, "conference_id=7", "tag=main", "part-*.txt"))
-    assert len(files) == 1
-    assert open(files[0], "rb").read().count(b"\r\n") == 6
-
     i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
     rows = CK.checklist(i.rights, i.papers_with_ids, "inner")
     out = write_checklists(rows, tempfile.mkdtemp(prefix="checklist-csv-"), fmt="csv")

@@ -40,6 +40,12 @@ def test_no_python_or_cartesian_nodes(spark, data_dir, job):
     assert not [f for f in FORBIDDEN if f in plan], plan
 
 
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+def test_documents_are_parsed_at_most_once(spark, data_dir, job):
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert sum("from_xml" in line for line in plan.splitlines()) <= 1, plan
+
+
 def test_proceedings_rows_need_no_shuffle_after_parsing(spark, data_dir):
     import re
 

@@ -109,3 +109,30 @@ def test_stream_from_a_single_file_table(spark, data_dir):
     got = rows_of_spark(df)
     want = rows_of_duckdb(duckdb_over(root), oracle_queries()["stream_daily_responses"], df.columns)
     assert not diff(got, want), diff(got, want)
+
+
+def test_reports_on_kept_papers_parse_new_exports_only(spark, data_dir, tmp_path):
+    from compare import diff, rows_of_spark
+    from papertrail.plans import registration, reports
+    from papertrail.plans.common import IngestedTables
+
+    root, base = str(tmp_path / "tables"), str(tmp_path / "ingested")
+    source = os.path.join(data_dir, "odd")
+    for name in ("track_manifests", "registration_forms", "conferences", "rights_records", "check_sheets"):
+        os.makedirs(root, exist_ok=True)
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    exports = spark.read.parquet(os.path.join(source, "toc_files.parquet"))
+    arrived = exports.where("export_id % 3 = 0")
+    arrived.write.parquet(os.path.join(root, "toc_files.parquet"))
+    IngestedTables(spark, root, base)
+    exports.where("export_id % 3 <> 0").write.mode("append").parquet(os.path.join(root, "toc_files.parquet"))
+    kept = IngestedTables(spark, root, base)
+    # Each export was parsed by one batch: those of the second arrival by the second one.
+    batches = spark.read.parquet(os.path.join(base, "ingested"))
+    assert batches.count() == exports.count()
+    first = batches.where("batch_id = 0")
+    assert first.count() == arrived.count() and first.where("export_id % 3 <> 0").isEmpty()
+    for job in (registration.reconciliation, registration.track_counts, reports.conference_dashboard):
+        report = job(spark, kept)
+        assert "from_xml" not in report._jdf.queryExecution().executedPlan().toString()
+        assert not diff(rows_of_spark(report), rows_of_spark(job(spark, source)))
