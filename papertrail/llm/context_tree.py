@@ -9,7 +9,7 @@ share of the text; rarer ones are merged into one leaf of their parent.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +20,20 @@ LOG_HALF = np.log(0.5)
 PIECE_ROWS = 1024
 
 
+def gram_pieces(text: bytes, depth: int, piece: int) -> Iterator[np.ndarray]:
+    """The byte grams of a text, at most ``piece`` at a time."""
+    codes = np.frombuffer(bytes([END]) * depth + text + bytes([END]), np.uint8)
+    for start in range(0, len(text) + 1, piece):
+        part = codes[start : start + depth + piece].astype(np.int64)
+        grams = part[depth:].copy()
+        for k in range(1, depth + 1):
+            grams |= part[depth - k : len(part) - k] << 8 * k
+        yield grams
+
+
 def byte_grams(text: bytes, depth: int = DEPTH) -> np.ndarray:
     """Every byte of a text and its end, with the bytes before it, as one number: the byte itself lowest."""
-    codes = np.frombuffer(bytes([END]) * depth + text + bytes([END]), np.uint8).astype(np.int64)
-    n = len(text) + 1
-    grams = codes[depth:].copy()
-    for k in range(1, depth + 1):
-        grams |= codes[depth - k : depth - k + n] << 8 * k
-    return grams
+    return next(gram_pieces(text, depth, len(text) + 1))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
