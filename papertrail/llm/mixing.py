@@ -72,22 +72,27 @@ def trade(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def settle(rows: pd.DataFrame) -> pd.DataFrame:
-    """Round the last group of a source, whose last open document goes where it is nearer to.
+    """Round the last group of a source, whose last open document is tried both out and in.
 
     The words this adds or lacks are evened out by settled documents, largest
-    first, where that helps. The source misses its target by half a document at
-    most, and mostly by far less.
+    first, where that helps, and the result nearer to the target counts. The
+    source misses its target by half a document at most, and mostly by far less.
     """
     rows = trade(rows)
     size, share = rows["size"].to_numpy(float), rows["share"].to_numpy(float)
-    final = np.round(share)
-    lacking = float(size @ (share - final))
-    for k in range(len(rows)):
-        change = size[k] * (1 - 2 * final[k])
-        if abs(lacking - change) < abs(lacking):
-            lacking -= change
-            final[k] = 1 - final[k]
-    return rows.assign(share=final)
+    settled = (share == 0) | (share == 1)
+
+    def evened(final: np.ndarray) -> tuple[float, np.ndarray]:
+        lacking = float(size @ (share - final))
+        for k in np.flatnonzero(settled):
+            change = size[k] * (1 - 2 * final[k])
+            if abs(lacking - change) < abs(lacking):
+                lacking -= change
+                final[k] = 1 - final[k]
+        return abs(lacking), final
+
+    out, into = evened(np.floor(share)), evened(np.ceil(share))
+    return rows.assign(share=out[1] if out[0] <= into[0] else into[1])
 
 
 def round_shares(spark: SparkSession, units: DataFrame, group_rows: int, seed: int) -> DataFrame:
