@@ -164,7 +164,8 @@ def decontaminate(
         return pd.Series([t and cut(t.encode(), [(x["start"], x["end"]) for x in s]) for t, s in pairs], dtype=object)
 
     found = find_windows(spark, docs, benchmark, window)
-    found = found.where(n_hit_words() <= F.col("n_words") * max_hit_share)
+    # Written first, so that no task needs the memory of two Python workers, one to find and one to cut.
+    found = written(spark, found.where(n_hit_words() <= F.col("n_words") * max_hit_share), "benchmark-hits")
     is_hit = F.size("hit_spans") > 0
     found = found.withColumn("__cut", remove(F.when(is_hit, F.col("text").cast("string")), "hit_spans"))
     text = F.when(is_hit, F.col("__cut")).otherwise(F.col("text"))
