@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from papertrail.operators import checklist as C
 from papertrail.operators import estimates as E
 from papertrail.operators import followup as FU
+from papertrail.operators import history as HI
 from papertrail.operators import identity as ID
 from papertrail.operators import matching as MA
 from papertrail.operators import readiness as RD
@@ -89,6 +90,25 @@ def toc_export_diff(spark: SparkSession, root: str) -> DataFrame:
     return V.toc_export_diff(titles.join(exports, "export_id"))
 
 
+def paper_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Which type, title and authors each paper had across the exports of its track, and from when to when.
+
+    Papers without a tracking number have no history; they are written to a new
+    folder ``unnumbered-<time>`` in ``out_dir`` (by default under the checkpoint folder).
+    """
+    i = Inputs(spark, root)
+    tracks = V.export_tracks(i.t.toc_files).select("export_id", "tag", "exported_at")
+    exports = i.exports.where("well_formed").join(tracks, "export_id")
+    papers = TOC.explode_papers(exports, ["export_id", "conference_id", "tag"])
+    write_dataset(papers.where("event_tracking_number IS NULL"), run_folder(out_dir or work_dir(spark, "paper-history"), "unnumbered"))
+    return HI.paper_history(papers, exports.select("export_id", "conference_id", "tag", "exported_at"))
+
+
+def doi_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Current rights forms that share a DOI with another paper, or whose paper has several DOIs."""
+    return HI.doi_audit(Inputs(spark, root).rights)
+
+
 def rights_delivery_changes(spark: SparkSession, root: str) -> DataFrame:
     """Field changes between consecutive deliveries of a rights form."""
     return V.rights_delivery_changes(clean_rights(Inputs(spark, root).t.rights_records))
