@@ -31,7 +31,7 @@ def _title_match(left_conf, left_title, right_conf, right_title):
     return (F.col(left_conf) == F.col(right_conf)) & F.col(left_title).eqNullSafe(F.col(right_title))
 
 
-# The rights side may hold many rows per title, so it is the salted side of
+# The rights side may hold many rows per title, so it is the right side of
 # the join; a join that keeps every rights form keeps the right side there.
 _SWAPPED = {"inner": "inner", "left": "right", "right": "left", "full": "full"}
 

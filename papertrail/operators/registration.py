@@ -2,11 +2,10 @@
 
 The reconciliation is a full outer join on (conference_id, title) with
 null-safe title equality, done once and shared by every registration report.
-Titles spread the join well. A response title that piles up (``TBD``, null)
-would put one conference's junk responses on one task, and adaptive execution
-cannot split a full outer join, so such titles are joined separately and
-salted (``operators.joins.title_join``). A title held by many papers *and*
-many responses multiplies rows by definition.
+Titles spread the join well. The responses, whose titles can pile up (``TBD``,
+null), are the preserved side, which adaptive execution can split
+(``operators.joins.title_join``). A title held by many papers *and* many
+responses multiplies rows by definition.
 """
 
 from __future__ import annotations
