@@ -35,7 +35,7 @@ def stream_registration_status(spark: SparkSession, root: str, base: str | None
     base = base or work_dir(spark, "stream-status")
     table, ckpt = RS.job_folders(base)
     schema = RS.track_title_counts(spark, stream_source(root, "registration_forms"), table, ckpt)
-    counts = RS.read_current(spark, table, schema, ["conference_id", "title"])
+    counts = RS.read_current(spark, table, schema, RS.TITLE_KEYS)
     i = Inputs(spark, root)
     papers = i.papers.select("conference_id", "tag", "paper_pos", F.col("paper_title").alias("title"))
     per_paper = papers.join(counts, ["conference_id", "title"], "left")
@@ -73,7 +73,7 @@ def stream_daily_responses(spark: SparkSession, root: str, base: str | None = No
     base = base or work_dir(spark, "daily-responses")
     table, ckpt = RS.job_folders(base)
     schema = RS.daily_user_counts(spark, stream_source(root, "registration_forms"), table, ckpt)
-    per_user = RS.read_current(spark, table, schema, ["conference_id", "submission_day", "username"])
+    per_user = RS.read_current(spark, table, schema, RS.DAILY_KEYS)
     return per_user.groupBy("conference_id", "submission_day").agg(
         F.sum("responses").cast("long").alias("responses"),
         F.count("username").alias("submitters"),

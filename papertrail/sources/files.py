@@ -143,11 +143,12 @@ class ConferenceFiles:
     """Tables read from a folder of files, one subfolder ``c<conference_id>`` per conference.
 
     A subfolder holds ``manifest.txt``, ``form.csv`` and ``rights.csv``, as far
-    as the job needs them. TOC documents lie where manifests name them, relative
+    as the job needs them. A large CSV may be a folder of that name, with part
+    files that each have the header. TOC documents lie where manifests name them, relative
     to the folder, as ``toc/c<conference_id>/<name>.xml``.
     """
 
-    CONFERENCE = r"/c([0-9]+)/[^/]+$"
+    CONFERENCE = r"/c([0-9]+)/[^/]+(?:\.csv/[^/]+)?$"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")

@@ -13,6 +13,9 @@ from papertrail.schemas import REGISTRATION_FORMS
 from papertrail.sources.forms import FORM_COLUMNS, scan_registration_forms
 from papertrail.streaming.changelog import batch_writer, read_current, run_to_end
 
+TITLE_KEYS = ["conference_id", "title"]
+DAILY_KEYS = ["conference_id", "submission_day", "username"]
+
 
 def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Form responses read as a stream with the declared schema, cleaned."""
@@ -30,7 +33,7 @@ def ingest_responses(spark: SparkSession, source: str, table: str, checkpoint: s
     """
     stream = response_stream(spark, source, max_files_per_trigger)
     counts = stream.groupBy(*FORM_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table, FORM_COLUMNS))
     run_to_end(writer, checkpoint)
     return counts.schema
 
@@ -42,11 +45,11 @@ def responses_table(spark: SparkSession, table: str, schema: T.StructType) -> Da
 def track_title_counts(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger=None):
     """Streaming counts of responses and of named responses per (conference, title)."""
     stream = response_stream(spark, source, max_files_per_trigger).where(F.col("title").isNotNull())
-    counts = stream.groupBy("conference_id", "title").agg(
+    counts = stream.groupBy(*TITLE_KEYS).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("registrant").isNotNull()).alias("named"),
     )
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(batch_writer(table)), checkpoint)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(batch_writer(table, TITLE_KEYS)), checkpoint)
     return counts.schema
 
 
@@ -57,7 +60,7 @@ def daily_user_counts(spark: SparkSession, source: str, table: str, checkpoint:
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("registrant").isNotNull()).alias("registered"),
     )
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(batch_writer(table)), checkpoint)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(batch_writer(table, DAILY_KEYS)), checkpoint)
     return counts.schema
 
 

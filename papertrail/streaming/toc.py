@@ -30,7 +30,7 @@ def heads_path(table: str) -> str:
 
 def _replace_tracks(path: str):
     """Write the papers of each track that got a newer export, replacing the track's folder."""
-    record_heads = batch_writer(heads_path(path))
+    record_heads = batch_writer(heads_path(path), TRACK)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

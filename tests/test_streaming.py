@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 from papertrail.oracles import oracle_queries
 from papertrail.plans import streams as ST
+from papertrail.streaming import changelog
 
 
 def _split_table(src_root, name, parts, order_col):
@@ -136,3 +137,20 @@ def test_reports_on_kept_papers_parse_new_exports_only(spark, data_dir, tmp_path
         report = job(spark, kept)
         assert "from_xml" not in report._jdf.queryExecution().executedPlan().toString()
         assert not diff(rows_of_spark(report), rows_of_spark(job(spark, source)))
+
+
+def test_reads_start_from_the_newest_current_table(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="changes-"), "table")
+    write, want = changelog.batch_writer(path, ["k"], compact_every=3), {}
+    for batch in range(8):
+        rows = [(k, 10 * batch + k) for k in (0, batch % 4)][: 1 + (batch % 4 > 0)]
+        write(spark.createDataFrame(rows, "k long, v long"), batch)
+        want |= dict(rows)
+        if batch == 4:
+            before_5 = dict(want)
+    schema = spark.createDataFrame([], "k long, v long").schema
+    assert changelog.newest_compaction(spark, path, None)[0] == 5
+    assert dict(map(tuple, changelog.read_current(spark, path, schema, ["k"], before=5).collect())) == before_5
+    # A row put into an old batch afterwards would show if that batch were still read.
+    spark.createDataFrame([(99, 99)], "k long, v long").write.mode("append").parquet(changelog.batch_path(path, 1))
+    assert dict(map(tuple, changelog.read_current(spark, path, schema, ["k"]).collect())) == want
