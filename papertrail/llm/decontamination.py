@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from papertrail.llm.texts import WORD_BYTES, annotate, quoted, without, words, written
 
 WINDOW = 10
-BLOCK_BYTES = 32 << 20
+# The windows of a block take about fifty times its bytes in every worker.
+BLOCK_BYTES = 8 << 20
 MAX_HIT_SHARE = 0.5
 
 
