@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrail.operators import checklist as C
+from papertrail.operators import countdown as CD
+from papertrail.operators import double_publications as DP
 from papertrail.operators import estimates as E
 from papertrail.operators import followup as FU
 from papertrail.operators import history as HI
 from papertrail.operators import identity as ID
 from papertrail.operators import matching as MA
+from papertrail.operators import people as PE
 from papertrail.operators import readiness as RD
 from papertrail.operators import registration as R
 from papertrail.operators import validation as V
@@ -142,6 +145,39 @@ def publication_readiness(spark: SparkSession, root: str) -> DataFrame:
     return RD.publication_readiness(i.papers, i.rights, i.forms, i.sheet)
 
 
+def author_reminders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One reminder per conference and author address, with all papers that still need something from their authors.
+
+    Papers with tasks but without any address are written to a new folder
+    ``unreachable-<time>`` in ``out_dir`` (by default under the checkpoint folder).
+    """
+    i = Inputs(spark, root, reuse_papers=True)
+    tasks = written_once(spark, PE.open_tasks(RD.publication_readiness(i.papers, i.rights, i.forms, i.sheet)), "author-tasks")
+    write_dataset(PE.unreachable_papers(tasks, i.authors), run_folder(out_dir or work_dir(spark, "author-reminders"), "unreachable"))
+    return PE.author_reminders(tasks, i.authors)
+
+
+def author_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One entry per author across all conferences, gaps filled from their other papers."""
+    return PE.author_directory(Inputs(spark, root, reuse_papers=True).authors)
+
+
+def double_publications(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of papers in two conferences with similar titles and an author in common."""
+    i = Inputs(spark, root, reuse_papers=True)
+    return DP.similar_titles_of_one_author(i.papers, i.authors)
+
+
+def conference_countdown(spark: SparkSession, root: str) -> DataFrame:
+    """Papers, DOIs and registrations of each conference as they stood in every week before its start."""
+    i = Inputs(spark, root)
+    tracks = V.export_tracks(i.t.toc_files).select("export_id", "tag", "exported_at")
+    exports = i.exports.where("well_formed").join(tracks, "export_id")
+    papers = TOC.explode_papers(exports, ["export_id", "conference_id"])
+    listed = exports.select("export_id", "conference_id", "tag", "exported_at")
+    return CD.conference_countdown(i.t.conferences, listed, papers, clean_rights(i.t.rights_records), i.forms)
+
+
 def registration_title_repair(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Registration of each selected paper after crediting responses with a mistyped title.
 

@@ -1,7 +1,7 @@
 """Jobs without reference SQL, checked against brute force or their stated bounds."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from papertrail.plans import reports as RP
 from papertrail.plans.common import Inputs
@@ -100,6 +100,31 @@ def test_cross_conference_authors_equal_union_find(spark, data_dir):
     assert got == want
 
 
+def test_author_directory_equals_counting_by_hand(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        root = os.path.join(data_dir, folder)
+        entries = Inputs(spark, root).authors.collect()
+        people, _, _ = _people(entries)
+        of_person = defaultdict(list)
+        for e in entries:
+            of_person[people[(e.email_lc, e.full_name, e.affiliation)][0]].append(e)
+
+        def usual(values):
+            counts = Counter(v for v in values if v)
+            return min(counts, key=lambda v: (-counts[v], v)) if counts else None
+
+        want = {
+            person: (
+                usual(e.full_name for e in own), usual(e.affiliation for e in own),
+                usual(e.country for e in own if e.country != "None"), sorted({e.email_lc for e in own if e.email_lc}),
+                len({(e.conference_id, e.tag, e.paper_pos) for e in own}), len({e.conference_id for e in own}))
+            for person, own in of_person.items()
+        }
+        got = RP.author_directory(spark, root).collect()
+        assert {r.person_id: tuple(r)[1:] for r in got} == want
+        assert len(got) == len(want)
+
+
 def test_approx_distinct_within_bound(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     exact = defaultdict(set)
