@@ -56,7 +56,8 @@ def shard(
         "n_bytes": F.coalesce(F.octet_length(F.col(quoted(text)).cast("string")), F.lit(0)).cast("long"),
         "__hash": F.xxhash64(F.col(quoted(key))),
     })
-    sizes = rows.select("n_bytes", "__hash")
+    # Two numbers a row, so that splitting never reads the texts again.
+    sizes = written(spark, rows.select("n_bytes", "__hash"), "shard-sizes")
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
     start, bits = 0, min(24, max(1, math.ceil(math.log2(max(1, total / limit_bytes))) + SPARE_BITS))
     placed = rows.withColumn("shard", F.lit(None).cast("string"))
