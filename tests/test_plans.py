@@ -105,3 +105,13 @@ def test_title_join_equals_the_plain_join(spark):
         want = left.join(right, title_condition("lc", "lt", "rc", "rt"), how)
         assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), how
         assert "CartesianProduct" not in _plan(got) and "BroadcastNestedLoopJoin" not in _plan(got)
+
+
+def test_written_tables_are_not_sent_whole_to_every_worker(spark):
+    from papertrail.session import written_once
+
+    # Equal titles compress to almost nothing, but fill tens of megabytes in memory.
+    papers = written_once(spark, spark.range(200_000).select("id", F.repeat(F.lit("title "), 40).alias("title")), "papers")
+    joined = spark.range(1_000_000).join(papers.select("id", "title"), "id", "left")
+    assert "Broadcast" not in _plan(joined)
+    assert joined.where("title is not null").count() == 200_000
