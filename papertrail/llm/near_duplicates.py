@@ -9,7 +9,8 @@ Signatures are cut into bands; documents that share a band are compared with a
 few representatives of the band's bucket on their actual shingles, and links of
 0.8 or more join documents into classes. If a bucket then still holds several
 classes, as among documents on one template, its documents are matched once more
-by their rarest shingles, of which similar documents share at least one.
+by their rarest shingles, of which similar documents share at least one. All pairs
+of different classes that share one are compared, so no link in a bucket is lost.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 HUBS = 4
-# Documents that share a shingle no more documents have are all compared with each other.
-RARE = 20
 CHUNK = 2048
 
 
@@ -123,27 +122,42 @@ def unsettled(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def rarest_shingles(docs: DataFrame) -> DataFrame:
-    """``id, bucket, n``: the rarest shingles of every document, and how many documents have each.
+    """``id, bucket, size, after``: the rarest shingles of every document, how many it has, and how many are less rare.
 
     They are so many that two documents of the wanted similarity, which share
     most of their shingles, cannot have all these apart.
     """
     sets = annotate(docs, "text", "shingles array<long>", lambda texts: ([shingles(words(t))[0].view(np.int64) for t in texts],), keep_text=False)
-    rows = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    rows = sets.distinct().select("id", F.xxhash64("shingles").alias("set"), F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    own = Window.partitionBy("id", "size")
+    own = Window.partitionBy("id", "set", "size")
     rows = rows.join(shared, "bucket").withColumns({
         "place": F.row_number().over(own.orderBy("n", "bucket")), "n_shared": F.count("*").over(own)})
     # Shingles that no other document has are the rarest, and take the first places.
     needed = F.col("size") - F.floor(F.col("size") * SIMILARITY) + 1
-    return rows.where(F.col("place") + F.col("size") - F.col("n_shared") <= needed).select("id", "bucket", "n")
+    rows = rows.withColumn("after", F.col("n_shared") - F.col("place"))
+    return rows.where(F.col("size") - F.col("after") <= needed).select("id", "bucket", "size", "after")
 
 
-def rare_candidates(rows: DataFrame) -> DataFrame:
-    """Pairs that share one of their rarest shingles: all of them up to ``RARE`` documents, else those with representatives."""
-    few = rows.where(F.col("n") <= RARE)
-    pairs = few.select("bucket", F.col("id").alias("a")).join(few.select("bucket", F.col("id").alias("b")), "bucket")
-    return pairs.where("a < b").select("a", "b").unionByName(candidates(rows.where(F.col("n") > RARE))).distinct()
+def rare_candidates(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of different classes that share one of their rarest shingles and may be similar.
+
+    ``rows`` are ``id, bucket, size, after`` and ``classes`` are ``node,
+    component``; a document that is not in them is its own class. The largest
+    class of a shingle is joined with the others only, not with itself. From
+    the rarest shingle that two documents share, they can have no more in common
+    than the fewer that follow it; where these are too few, the pair is left out.
+    """
+    rows = rows.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
+    sizes = rows.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("n"))
+    rows = rows.join(largest.where("n > 1").drop("n"), "bucket")
+    others = rows.where("class <> largest").select(
+        "bucket", F.col("id").alias("a"), F.col("class").alias("class_a"), F.col("size").alias("size_a"), F.col("after").alias("after_a"))
+    pairs = others.join(rows, "bucket").where("class_a <> class AND (class = largest OR a < id)")
+    wanted = F.floor((F.col("size_a") + F.col("size")) * (SIMILARITY / (1 + SIMILARITY)))
+    pairs = pairs.where(1 + F.least("after_a", "after") >= wanted)
+    return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
 @lru_cache(maxsize=8)
@@ -192,10 +206,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = similar(pairs, texts).unionByName(members.join(firsts.where("first <> last").select("id", F.col("first").alias("a")), "id").select("a", F.col("first").alias("b")))
     classes = connected_components(spark, links)
     rest = written(spark, texts.join(unsettled(buckets, classes).hint("merge"), "id", "left_semi"), "unsettled-texts")
-    further = rare_candidates(rarest_shingles(rest)).join(pairs, ["a", "b"], "left_anti")
-    apart = further.join(classes.toDF("a", "class_a"), "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
-    apart = apart.where(~F.coalesce(F.col("class_a") == F.col("class_b"), F.lit(False))).select("a", "b")
-    found = written(spark, similar(apart, rest), "further-links")
+    further = written(spark, rare_candidates(rarest_shingles(rest), classes).join(pairs, ["a", "b"], "left_anti"), "further-candidates")
+    found = written(spark, similar(further, rest), "further-links")
     if not found.isEmpty():
         classes = connected_components(spark, found.unionByName(classes.toDF("a", "b")))
     labelled = firsts.select("id", F.col("first").alias("node")).join(classes, "node", "left")

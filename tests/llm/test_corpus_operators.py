@@ -201,6 +201,16 @@ def test_pairs_among_many_documents_on_one_template_are_found(spark):
     assert [r.class_id for r in got] == parent
 
 
+def test_all_documents_that_share_a_rare_shingle_are_compared(spark):
+    # Forty documents share every shingle but one, so they all stand behind the same rarest one.
+    common = list(range(100, 120))
+    rows = [(i, b, 21, 20 - k) for i in range(40) for k, b in enumerate([i, *common[:4]]) if k]
+    classes = spark.createDataFrame([(i, 0) for i in range(10)], "node long, component long")
+    shared = spark.createDataFrame(rows, "id long, bucket long, size int, after int")
+    got = {(r.a, r.b) for r in near_duplicates.rare_candidates(shared, classes).collect()}
+    assert got == {(a, b) for b in range(10, 40) for a in range(b)}
+
+
 def test_rows_of_one_id_are_one_document(spark):
     texts = [(1, prose(1, 50)), (2, prose(2, 50)), (2, prose(2, 50)), (3, prose(1, 50)), (3, prose(3, 50)), (4, prose(3, 50)), (None, "a"), (None, "b")]
     rows = spark.createDataFrame([(*r, "x") for r in texts], "doc_id long, text string, `a.b` string")
