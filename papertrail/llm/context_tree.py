@@ -3,13 +3,14 @@
 Every byte is eight binary choices. For each context (the bytes before it, none
 up to a full depth) and each choice, a Krichevsky-Trofimov estimate predicts the
 next bit; the weighting mixes the estimates of all depths by how well each has
-coded the training text. A context stays in the tree while it covers a given
-share of the text; rarer ones are merged into one leaf of their parent.
+coded the training text. The tree has every context of the training text. Its
+parts hang together only through the contexts of up to one byte, so each group
+of contexts that end in the same two bytes is weighted on its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import numpy as np
 DEPTH = 5
 END = 255  # No byte of a UTF-8 text; it ends a text and fills the context before its start.
 LOG_HALF = np.log(0.5)
-PIECE_ROWS = 1024
+MANY_GRAMS = 1 << 16
 
 
 def gram_pieces(text: bytes, depth: int, piece: int) -> Iterator[np.ndarray]:
@@ -31,11 +32,6 @@ def gram_pieces(text: bytes, depth: int, piece: int) -> Iterator[np.ndarray]:
         yield grams
 
 
-def byte_grams(text: bytes, depth: int = DEPTH) -> np.ndarray:
-    """Every byte of a text and its end, with the bytes before it, as one number: the byte itself lowest."""
-    return next(gram_pieces(text, depth, len(text) + 1))
-
-
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function by Stirling's series, for positive numbers."""
     y = x + 6
@@ -56,110 +52,92 @@ def bit_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums[:, 0::2].copy()[:, :256], sums[:, 1::2].copy()[:, :256]
 
 
-def in_pieces(function: Callable[..., np.ndarray], *tables: np.ndarray, dtype: type = np.float64) -> np.ndarray:
-    """Apply a function of rows to a few rows at a time, which bounds the memory of its steps."""
-    out = np.empty((len(tables[0]), 256), dtype)
-    for i in range(0, len(out), PIECE_ROWS):
-        out[i : i + PIECE_ROWS] = function(*(t[i : i + PIECE_ROWS] for t in tables))
-    return out
+def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Krichevsky-Trofimov estimate: log probability of all choices made at a node, from how often each way was taken."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
 def code_length(counts: np.ndarray) -> np.ndarray:
-    """Krichevsky-Trofimov estimate: log probability of all choices made."""
+    """Krichevsky-Trofimov estimate of all 255 choices, from counts of bytes."""
     zeros, ones = bit_counts(counts)
     zeros[:, 0] = ones[:, 0] = 0
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return estimate(zeros, ones)
 
 
-def chance(counts: np.ndarray) -> np.ndarray:
-    """Krichevsky-Trofimov estimate: probability of a further 1 at each choice."""
-    zeros, ones = bit_counts(counts)
-    return (ones + 0.5) / (zeros + ones + 1)
+@dataclass
+class Weights:
+    """How contexts of one depth predict a 1 at each choice.
+
+    ``stop`` is the chance of a 1 where training goes no deeper. Deeper contexts
+    add to ``mixed``, and share out the weight ``left``.
+    """
+
+    stop: np.ndarray
+    mixed: np.ndarray
+    left: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Weights:
+        return Weights(self.stop[rows], self.mixed[rows], self.left[rows])
+
+    def descend(self, zeros: np.ndarray, ones: np.ndarray, odds: np.ndarray | float) -> Weights:
+        """Weights of the next deeper contexts; ``odds`` tell how much better their own estimate codes than those below."""
+        one = (ones + 0.5) / (zeros + ones + 1)
+        share = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
+        # A context that training never saw adds nothing, so the longest one it saw decides.
+        stop = np.where(zeros + ones > 0, self.mixed + self.left * one, self.stop)
+        return Weights(stop, self.mixed + self.left * share * one, self.left * (1 - share))
 
 
-def byte_log_probabilities(mixed: np.ndarray, left: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log10 probability of each byte at leaves with these counts.
+def top_weights(counts: np.ndarray, below: np.ndarray) -> Weights:
+    """Weights of the contexts of one byte, in one row per context and choice.
 
-    ``mixed`` is what the contexts above contribute to the chance of a 1, and
-    ``left`` the weight that the leaf's own estimate has.
+    ``counts`` has the counts of next bytes after each byte, ``below`` the log
+    weights of the contexts of two bytes, summed over those that end in it.
     """
-    one = mixed + left * chance(counts)
-    out = np.zeros((len(one), 1))
-    for level in range(8):
-        p = one[:, 1 << level : 2 << level]
-        out = np.stack([out + np.log10(1 - p), out + np.log10(p)], axis=2).reshape(len(one), -1)
-    return out
+    own, root = code_length(counts), counts.sum(axis=0, keepdims=True)
+    split = (np.logaddexp(own, below) + LOG_HALF).sum(axis=0)
+    start = Weights(np.full((1, 256), 0.5), np.zeros((1, 256)), np.ones((1, 256)))
+    weights = start.descend(*bit_counts(root), code_length(root) - split).descend(*bit_counts(counts), own - below)
+    return Weights(weights.stop.ravel(), weights.mixed.ravel(), weights.left.ravel())
 
 
-@dataclass
-class ContextTree:
-    """Trained tree: ``step`` leads from a node and the next byte back to a deeper node; leaves lead to themselves."""
-
-    depth: int
-    step: np.ndarray
-    leaf: np.ndarray
-    log_p: np.ndarray
-
-    def score(self, text: bytes, piece: int = 1 << 16) -> float:
-        """Log10 probability of a text and its end."""
-        codes = np.frombuffer(bytes([END]) * self.depth + text + bytes([END]), np.uint8).astype(np.int32)
-        total = 0.0
-        for i in range(0, len(text) + 1, piece):
-            n = min(piece, len(text) + 1 - i)
-            node = np.zeros(n, np.int32)
-            for k in range(1, self.depth + 1):
-                at = i + self.depth - k
-                node = self.step.take(node * 256 + codes[at : at + n])
-            total += float(self.log_p.take(self.leaf.take(node) * 256 + codes[i + self.depth : i + self.depth + n]).sum(dtype=np.float64))
-        return total
-
-
-def grow(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weight the contexts of each depth, given as sorted keys and their counts of next bytes.
-
-    The first level holds the empty context. A context's key has the byte just
-    before the predicted one lowest; all its shorter forms must be there too.
+class Subtree:
+    """The contexts of two and more bytes in some grams, for a few of a byte's eight choices.
+
+    A node is a context with a choice in its lowest byte. Grams must come with
+    all others whose contexts end in the same two bytes.
     """
-    depth = len(levels) - 1
-    parents, byte, rest = [None], [None], []
-    for d in range(1, depth + 1):
-        keys = levels[d][0]
-        parents.append(np.searchsorted(levels[d - 1][0], keys & ((1 << 8 * (d - 1)) - 1)))
-        byte.append((keys >> 8 * (d - 1)).astype(np.int64))
-    for d in range(depth):
-        merged = levels[d][1].copy()
-        np.subtract.at(merged, parents[d + 1], levels[d + 1][1])
-        rest.append(merged)
-    # From the leaves up: how well each subtree codes its part of the text.
-    log_w, log_odds = in_pieces(code_length, levels[depth][1]), [None] * depth
-    for d in range(depth - 1, -1, -1):
-        split = in_pieces(code_length, rest[d])
-        np.add.at(split, parents[d + 1], log_w)
-        own = in_pieces(code_length, levels[d][1])
-        log_odds[d] = own - split
-        log_w = np.logaddexp(own, split) + LOG_HALF
-    del log_w, own, split
-    # From the root down: mix the estimates along each path.
-    sizes = [len(keys) for keys, _ in levels]
-    starts = np.cumsum([0, *sizes])
-    inner, leaves = int(starts[depth]), int(starts[depth]) + sizes[depth]
-    step = np.repeat(np.arange(inner + leaves, dtype=np.int32)[:, None], 256, axis=1)
-    leaf = np.zeros(inner + leaves, np.int32)
-    tables = []
-    mixed, left = np.zeros((1, 256)), np.ones((1, 256))
-    for d in range(depth):
-        share = 1 / (1 + np.exp(-np.clip(log_odds[d], -700, 700)))
-        log_odds[d] = None
-        mixed = mixed + left * share * in_pieces(chance, levels[d][1])
-        left = left * (1 - share)
-        nodes = np.arange(starts[d], starts[d + 1])
-        merged = leaves + nodes
-        step[nodes] = merged[:, None]
-        step[starts[d] + parents[d + 1], byte[d + 1]] = np.arange(starts[d + 1], starts[d + 2])
-        leaf[merged] = nodes
-        tables.append(in_pieces(byte_log_probabilities, mixed, left, rest[d], dtype=np.float32))
-        rest[d] = None
-        mixed, left = mixed[parents[d + 1]], left[parents[d + 1]]
-    leaf[inner:leaves] = np.arange(inner, leaves)
-    tables.append(in_pieces(byte_log_probabilities, mixed, left, levels[depth][1], dtype=np.float32))
-    return ContextTree(depth, step.ravel(), leaf, np.concatenate(tables).ravel())
+
+    def __init__(self, gram: np.ndarray, n: np.ndarray, depth: int, choices: range):
+        byte = gram & 255
+        nodes = np.concatenate([gram - byte + (1 << k | byte >> 8 - k) for k in choices])
+        self.bit = np.concatenate([byte >> 7 - k & 1 for k in choices])
+        ones = np.tile(n, len(choices)) * self.bit
+        zeros = np.tile(n, len(choices)) - ones
+        self.levels, odds = [], 0.0
+        for d in range(depth, 1, -1):
+            # Nodes of one level up, and the place of each node's parent among them.
+            nodes, parent = np.unique(nodes & ((1 << 8 * (d + 1)) - 1), return_inverse=True)
+            zeros, ones = np.bincount(parent, zeros), np.bincount(parent, ones)
+            own = estimate(zeros, ones)
+            if d < depth:
+                split = np.bincount(parent, weight)
+                odds, weight = own - split, np.logaddexp(own, split) + LOG_HALF
+            else:
+                weight = own
+            self.levels.append((parent, zeros, ones, odds))
+        self.nodes, self.weight = nodes, weight
+
+    def log_probabilities(self, top: Weights) -> np.ndarray:
+        """Log10 probability of every gram's last byte, as far as these choices go."""
+        weights = top.take(self.nodes & 0xFFFF)
+        for parent, zeros, ones, odds in reversed(self.levels):
+            weights = weights.descend(zeros, ones, odds).take(parent)
+        return np.log10(np.where(self.bit, weights.stop, 1 - weights.stop))
+
+
+def subtrees(gram: np.ndarray, n: np.ndarray, depth: int) -> Iterator[Subtree]:
+    """All choices of some grams: together if the grams are few, else one by one, which bounds the memory."""
+    step = 8 if len(gram) < MANY_GRAMS else 1
+    for k in range(0, 8, step):
+        yield Subtree(gram, n, depth, range(k, k + step))

@@ -1,6 +1,8 @@
 """The corpus operators against brute force, on small texts made up for the tests."""
 
 import random
+from functools import cache
+from math import lgamma, log, pi
 
 import numpy as np
 import pandas as pd
@@ -133,13 +135,61 @@ def test_the_last_document_is_rounded_to_the_nearer_sum(sizes, share, best):
     assert final["share"].isin([0, 1]).all() and abs(taken - target) <= abs(best - target) + 1e-9
 
 
-def test_context_tree_is_a_distribution_and_codes_better_than_chance(spark):
-    training = docs(spark, *[prose(i, 60) for i in range(40)], *ODD[:5])
-    tree = lm_score.fit_tree(spark, training, depth=3, max_contexts=400)
-    assert np.allclose((10 ** tree.log_p.reshape(-1, 256).astype(float)).sum(axis=1), 1, atol=1e-4)
-    text = prose(99, 80).encode()
-    assert -tree.score(text) / np.log10(2) / len(text) < 3.5
-    assert abs(tree.score(text, piece=7) - tree.score(text)) < 1e-3
+def plain_context_tree(training, depth):
+    """Log10 probabilities of all bytes after a context, by the definition of the weighting."""
+    counts, longer = {}, {}
+    for text in training:
+        codes = b"\xff" * depth + text + b"\xff"
+        for i in range(depth, len(codes)):
+            for d in range(depth + 1):
+                context = codes[i - d : i]
+                if d:
+                    longer.setdefault(context[1:], set()).add(context)
+                for k in range(8):
+                    counts.setdefault((context, 1 << k | codes[i] >> 8 - k), [0, 0])[codes[i] >> 7 - k & 1] += 1
+
+    def own(context, choice):
+        a, b = counts.get((context, choice), (0, 0))
+        return lgamma(a + 0.5) + lgamma(b + 0.5) - lgamma(a + b + 1) - log(pi)
+
+    def below(context, choice):
+        return sum(weight(c, choice) for c in longer.get(context, ()))
+
+    @cache
+    def weight(context, choice):
+        return own(context, choice) if len(context) == depth else np.logaddexp(own(context, choice), below(context, choice)) + log(0.5)
+
+    @cache
+    def one(context, choice):
+        mixed, left = 0.0, 1.0
+        for d in range(depth + 1):
+            part = context[depth - d :]
+            a, b = counts.get((part, choice), (0, 0))
+            if d == depth or (context[depth - d - 1 :], choice) not in counts:
+                return mixed + left * (b + 0.5) / (a + b + 1)
+            share = 1 / (1 + np.exp(np.clip(below(part, choice) - own(part, choice), -700, 700)))
+            mixed, left = mixed + left * share * (b + 0.5) / (a + b + 1), left * (1 - share)
+
+    def byte(context, code):
+        ways = [(one(context, 1 << k | code >> 8 - k), code >> 7 - k & 1) for k in range(8)]
+        return sum(np.log10(p if way else 1 - p) for p, way in ways)
+
+    return byte
+
+
+@pytest.mark.parametrize("max_grams", [lm_score.MAX_GRAMS, 40])
+def test_context_tree_is_a_distribution_and_codes_better_than_chance(spark, max_grams):
+    texts = [prose(i, 60) for i in range(40)]
+    training = docs(spark, *texts, *ODD[:5])
+    byte = plain_context_tree([(t or "").lower().encode() for t in [*texts, *ODD[:5]]], 3)
+    assert all(abs(sum(10 ** byte(c, code) for code in range(256)) - 1) < 1e-9 for c in (b"alp", b"a 1", b"\xff\xffz", b"???"))
+    new = [prose(99, 80), "alpha1 unseen \u00e9", None]
+    scores = [r.score for r in lm_score.score_texts(spark, docs(spark, *new), training, 3, max_grams).orderBy("doc_id").collect()]
+    padded = [b"\xff" * 3 + (t or "").encode() + b"\xff" for t in new]
+    assert np.allclose(scores, [sum(byte(t[i - 3 : i], t[i]) for i in range(3, len(t))) for t in padded], rtol=1e-6)
+    assert -scores[0] / np.log10(2) / len(new[0]) < 3.5
+    pieces = [np.concatenate([*context_tree.gram_pieces(new[0].encode(), 3, size)]) for size in (7, 1 << 16)]
+    assert np.array_equal(*pieces)
     rows = lm_score.score_texts(spark, docs(spark, *ODD, "alpha1 unseen"), training).orderBy("doc_id").collect()
     assert [r.n_tokens for r in rows] == [1, 1, 1, 2, 2, 2, 4, 4, 3] and all(r.score <= 0 for r in rows)
     assert lm_score.score_texts(spark, docs(spark, "a b"), docs(spark)).first().n_known == 0
