@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from papertrail.sources.files import (
-    RIGHTS_CSV_HEADER, conference_of_path, read_form_csv, read_manifest_files, read_rights_csv, read_toc_xml,
+    LISTING_TASKS, RIGHTS_CSV_HEADER, conference_of_path, read_form_csv, read_manifest_files, read_rights_csv, read_toc_xml,
 )
 from papertrail.sources.manifest import scan_manifest
 from papertrail.sources.rights import clean_rights
@@ -94,3 +94,21 @@ def test_rights_csvs_bind_by_their_own_headers(spark):
     rows = read_rights_csv(spark, f"{out}/c*/rights.csv", conference_of_path("/c([0-9]+)/[^/]+$")).collect()
     got = {(r.conference_id, r.contact_no, r.title, r.doi, r.rights_granted, r.author) for r in rows}
     assert got == {(1, 5, 'Grid "A", \\B\n', "d1", "Full pdf", None), (2, 6, "Wind", "d2", None, None)}
+
+
+def test_files_are_listed_many_to_a_task(spark):
+    root = tempfile.mkdtemp(prefix="many-")
+    for k in range(60):
+        os.makedirs(os.path.join(root, f"c{k}"))
+        with open(os.path.join(root, f"c{k}", "form.csv"), "w", encoding="utf-8") as f:
+            f.write(f"When,Who,Number,Paper,Kind,Attending\n,u{k},,,,\n")
+    sc = spark.sparkContext
+    before = spark.conf.get(LISTING_TASKS)
+    sc.setJobGroup("listing", "files of many conferences")
+    forms = read_form_csv(spark, f"{root}/c*/form.csv", conference_of_path("/c([0-9]+)/[^/]+$"))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    tasks = sum(status.getStageInfo(s).numTasks for s in stages)
+    assert 0 < tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")) and spark.conf.get(LISTING_TASKS) == before
+    assert {(r.conference_id, r.username) for r in forms.collect()} == {(k, f"u{k}") for k in range(60)}
